@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +111,12 @@ class Replay:
     requests: DataFrame      # every distinct request with ``reason`` (NULL when applied)
     edits: DataFrame         # applied edits: seq, article, old and new values, details
     base_log_id: Column      # the largest existing log id (a scalar subquery)
+    cached: tuple = ()       # intermediate frames kept for reuse across outputs
+
+    def release(self) -> None:
+        """Drop the cached intermediates once every output has been written."""
+        for frame in self.cached:
+            frame.unpersist()
 
     @property
     def rejected(self) -> DataFrame:
@@ -189,6 +196,15 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
     ascending ``batch_id`` (and, should one batch mix kinds, inserts before
     updates before deletes).
     """
+    kept: list[DataFrame] = []
+
+    def keep(frame: DataFrame) -> DataFrame:
+        # Each scan reads its input twice (bucket summaries and the rows
+        # themselves), and every output reads the final state: materialise
+        # those inputs once instead of recomputing their lineage.
+        kept.append(frame.persist(StorageLevel.MEMORY_AND_DISK))
+        return kept[-1]
+
     kind = F.col("change_type")
     requests = distinct_requests(changes).withColumns({
         "pos": F.col("batch_id") * 3 + _kind_rank(kind),
@@ -212,19 +228,20 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
         .when(kind == UPDATE, F.col("last.new")).alias("op_values"))
     start = products.where(F.col("article").isNotNull()).select(
         "article", F.lit(True).alias("present0"), _values().alias("base_values"))
-    ops = ops.join(start, "article", "left").withColumn(
-        "present0", F.coalesce(F.col("present0"), F.lit(False)))
+    ops = keep(ops.join(start, "article", "left").withColumn(
+        "present0", F.coalesce(F.col("present0"), F.lit(False))))
 
     presence = F.when(kind == INSERT, F.lit(True)).when(kind == DELETE, F.lit(False))
     ops = last_before(ops, ["article"], "pos", presence, "presence_prev", bucket_width)
     ops = ops.withColumn("present_before",
                          F.coalesce(F.col("presence_prev"), F.col("present0")))
-    ops = ops.withColumn("effective", F.when(kind == INSERT, ~F.col("present_before"))
-                         .otherwise(F.col("present_before")))
+    ops = keep(ops.withColumn("effective", F.when(kind == INSERT, ~F.col("present_before"))
+                              .otherwise(F.col("present_before"))))
     setter = F.when(F.col("effective") & kind.isin(INSERT, UPDATE), F.col("op_values"))
     ops = last_before(ops, ["article"], "pos", setter, "values_prev", bucket_width)
     ops = ops.withColumn("values_before",
                          F.coalesce(F.col("values_prev"), F.col("base_values")))
+    ops = keep(ops)
 
     # Final catalog: untouched products as they are, touched ones from their
     # last insert or delete and their last applied values.
@@ -250,20 +267,21 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
         .when((kind == INSERT) & (present | (F.col("seq") != F.col("op_seq"))), "article_exists")
         .when(kind.isin(UPDATE, DELETE) & ~present, "unknown_article")
     )
-    requests = requests.withColumn("reason", reason)
+    requests = keep(requests.withColumn("reason", reason))
 
     # Applied edits in seq order within their batch: the first one's old
     # values are the catalog's before the batch, later ones follow the
     # previous edit.
     edits = requests.where(F.col("reason").isNull() & (kind == UPDATE))
-    edits = last_before(edits, ["article", "pos"], "seq", F.col("new"), "edit_prev", bucket_width)
+    edits = keep(last_before(edits, ["article", "pos"], "seq", F.col("new"), "edit_prev", bucket_width))
     edits = edits.withColumn("old", F.coalesce(F.col("edit_prev"), F.col("values_before")))
     edits = edits.withColumn("details", details_text("old", "new")).select(
         "seq", "batch_id", "article", "old", "new", "details", "user_name", "action_time")
 
     base = (product_logs.select(F.max("log_id")).scalar() if product_logs is not None
             else F.lit(0).cast("bigint"))
-    return Replay(snapshot=snapshot, requests=requests, edits=edits, base_log_id=base)
+    return Replay(snapshot=snapshot, requests=requests, edits=edits, base_log_id=base,
+                  cached=tuple(kept))
 
 
 def single_batch(changes: DataFrame, change_type: str) -> DataFrame:
