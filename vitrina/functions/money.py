@@ -41,7 +41,9 @@ def ratio2(numerator: Column, denominator: Column) -> Column:
     b = F.when(d == 0, F.lit(1).cast(WHOLE)).otherwise(F.abs(d) * F.lit(2))
     quotient = ((a - a % b) / b).cast(WHOLE)
     signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
-    return F.when(d != 0, signed.cast("double") / F.lit(100.0))
+    # Dividing by 100 is exact in decimal; converting once to double then
+    # gives the nearest double even beyond 2^53 hundredths.
+    return F.when(d != 0, (signed / F.lit(100)).cast("double"))
 
 
 def price_text(price: Column) -> Column:
