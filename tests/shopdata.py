@@ -61,4 +61,4 @@ def make_shop(spark, **overrides) -> Shop:
     rows.update(overrides)
     frames = {name: typed(spark.createDataFrame(data, RAW[name]), name)
               for name, data in rows.items()}
-    return Shop(**frames)
+    return Shop(frames)

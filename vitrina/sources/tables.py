@@ -17,7 +17,8 @@ frames are lazy, so a job only scans the tables and columns it uses.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields, replace
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,33 +27,38 @@ from ..functions.dates import date_prefix, strict_datetime
 from .schemas import MONEY, RAW, TABLES, TYPED
 
 
-@dataclass(frozen=True)
 class Shop:
-    """The typed shop tables, one lazy DataFrame each."""
-
-    shop_roles: DataFrame
-    shop_users: DataFrame
-    categories: DataFrame
-    manufacturers: DataFrame
-    suppliers: DataFrame
-    products: DataFrame
-    shop_orders: DataFrame
-    order_items: DataFrame
-    statuses: DataFrame
-    product_logs: DataFrame
-    product_changes: DataFrame
-    login_attempts: DataFrame
+    """The typed shop tables, each a lazy DataFrame made on first use.
+
+    A table is given either as a DataFrame or as a function that makes one;
+    jobs that use three tables never open the other nine.
+    """
+
+    def __init__(self, tables: dict[str, DataFrame | Callable[[], DataFrame]]):
+        missing = set(TABLES) - set(tables)
+        if missing:
+            raise ValueError(f"missing tables: {sorted(missing)}")
+        self._sources = dict(tables)
+        self._frames: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._frames:
+            source = self._sources[name]
+            self._frames[name] = source if isinstance(source, DataFrame) else source()
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in TABLES:
+            raise AttributeError(name)
+        return self.table(name)
 
     def with_products(self, products: DataFrame) -> "Shop":
         """The same shop with another catalog snapshot."""
-        return replace(self, products=products)
+        return Shop({**self._sources, **self._frames, "products": products})
 
     def items(self):
-        for f in fields(self):
-            yield f.name, getattr(self, f.name)
+        for name in TABLES:
+            yield name, self.table(name)
 
 
 def table_path(root: str, name: str) -> str:
@@ -82,8 +88,9 @@ def _typed_columns(name: str) -> dict[str, Column]:
 
 def typed(frame: DataFrame, name: str) -> DataFrame:
     """A raw table converted to its typed schema, column order kept."""
-    converted = frame.withColumns(_typed_columns(name)) if _typed_columns(name) else frame
-    return converted.select([F.col(f.name).cast(f.dataType) for f in TYPED[name].fields])
+    converted = _typed_columns(name)
+    return frame.select([converted.get(f.name, F.col(f.name)).cast(f.dataType).alias(f.name)
+                         for f in TYPED[name].fields])
 
 
 def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -92,7 +99,7 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def load_shop(spark: SparkSession, root: str) -> Shop:
     """All twelve typed tables from ``root``."""
-    return Shop(**{name: load_table(spark, root, name) for name in TABLES})
+    return Shop({name: partial(load_table, spark, root, name) for name in TABLES})
 
 
 def write_shop(shop: Shop, folder: str) -> dict[str, str]:
@@ -111,5 +118,5 @@ def write_shop(shop: Shop, folder: str) -> dict[str, str]:
 
 def read_written_shop(spark: SparkSession, written: dict[str, str]) -> Shop:
     """A shop read back from the typed copies made by ``write_shop``."""
-    return Shop(**{name: spark.read.schema(TYPED[name]).parquet(path)
-                   for name, path in written.items()})
+    return Shop({name: partial(spark.read.schema(TYPED[name]).parquet, path)
+                 for name, path in written.items()})
