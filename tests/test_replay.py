@@ -48,3 +48,24 @@ def test_epochs_resume_after_a_stop(spark):
     audit_ids = [r.log_id for r in spark.read.parquet(*resumed.audit).collect()]
     assert len(audit_ids) == len(set(audit_ids))
     assert min(audit_ids) > shop.product_logs.agg({"log_id": "max"}).first()[0]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_audit_log_applies_each_kind_against_the_catalog(spark, data):
+    shop = load_shop(spark, data_root(data))
+    products = [r.asDict() for r in shop.products.collect()]
+    feed = [r.asDict() for r in shop.product_changes.collect()]
+    want = []
+    for kind in ("insert", "update", "delete"):
+        part = [dict(r, batch_id=1) for r in feed if r["change_type"] == kind]
+        want += brute_replay.replay(products, part)[3]
+    base = shop.product_logs.agg({"log_id": "max"}).first()[0]
+    entries = changes.append_audit_log(shop.products, shop.product_changes, shop.product_logs)
+    got = sorted((r.log_id - base, r.action, r.product_article, r.product_name, r.details)
+                 for r in entries.collect())
+    assert got == sorted(want)
+    double = changes.append_audit_log(shop.products, shop.product_changes, shop.product_logs,
+                                      double_entry=True).collect()
+    ids = [r.log_id for r in double]
+    assert len(ids) == len(set(ids)) and min(ids) > base
+    assert sum(r.user_name == "admin" for r in double) == sum(a != "Удаление" for _, a, *_ in want)

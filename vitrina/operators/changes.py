@@ -107,7 +107,7 @@ def _kind_rank(kind: Column) -> Column:
 class Replay:
     """The lazy results of replaying a change feed onto a catalog."""
 
-    snapshot: DataFrame      # the final catalog, product columns
+    snapshot: DataFrame | None  # the final catalog, product columns
     requests: DataFrame      # every distinct request with ``reason`` (NULL when applied)
     edits: DataFrame         # applied edits: seq, article, old and new values, details
     base_log_id: Column      # the largest existing log id (a scalar subquery)
@@ -189,13 +189,18 @@ def details_text(old: str, new: str) -> Column:
 
 
 def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | None = None,
-           bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Replay:
+           bucket_width: int = DEFAULT_BUCKET_WIDTH, lane: str | None = None) -> Replay:
     """Replay ``changes`` batch by batch onto ``products``.
 
     ``changes`` may be the whole feed or any subset of it; batches apply in
     ascending ``batch_id`` (and, should one batch mix kinds, inserts before
-    updates before deletes).
+    updates before deletes).  With ``lane``, requests with different values
+    of that column replay independently, each against ``products`` as given;
+    the outcomes and audit entries are then per lane and there is no single
+    final catalog (``snapshot`` is None).
     """
+    keys = [lane, "article"] if lane else ["article"]
+    op_keys = list(dict.fromkeys([*keys, "pos", "change_type"]))
     kept: list[DataFrame] = []
 
     def keep(frame: DataFrame) -> DataFrame:
@@ -218,11 +223,11 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
     # One operation per (article, batch): the lowest-seq insert, the
     # highest-seq update, or the delete.
     ranked = F.struct(F.col("seq"), F.col("new"))
-    ops = eligible.groupBy("article", "pos", "change_type").agg(
+    ops = eligible.groupBy(*op_keys).agg(
         F.min_by(ranked, F.col("seq")).alias("first"),
         F.max_by(ranked, F.col("seq")).alias("last"))
     ops = ops.select(
-        "article", "pos", "change_type",
+        *op_keys,
         F.when(kind == UPDATE, F.col("last.seq")).otherwise(F.col("first.seq")).alias("op_seq"),
         F.when(kind == INSERT, F.col("first.new"))
         .when(kind == UPDATE, F.col("last.new")).alias("op_values"))
@@ -232,20 +237,20 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
         "present0", F.coalesce(F.col("present0"), F.lit(False))))
 
     presence = F.when(kind == INSERT, F.lit(True)).when(kind == DELETE, F.lit(False))
-    ops = last_before(ops, ["article"], "pos", presence, "presence_prev", bucket_width)
+    ops = last_before(ops, keys, "pos", presence, "presence_prev", bucket_width)
     ops = ops.withColumn("present_before",
                          F.coalesce(F.col("presence_prev"), F.col("present0")))
     ops = keep(ops.withColumn("effective", F.when(kind == INSERT, ~F.col("present_before"))
                               .otherwise(F.col("present_before"))))
     setter = F.when(F.col("effective") & kind.isin(INSERT, UPDATE), F.col("op_values"))
-    ops = last_before(ops, ["article"], "pos", setter, "values_prev", bucket_width)
+    ops = last_before(ops, keys, "pos", setter, "values_prev", bucket_width)
     ops = ops.withColumn("values_before",
                          F.coalesce(F.col("values_prev"), F.col("base_values")))
     ops = keep(ops)
 
     # Final catalog: untouched products as they are, touched ones from their
     # last insert or delete and their last applied values.
-    final = ops.groupBy("article").agg(
+    final = ops.groupBy(*keys).agg(
         F.max_by(presence, F.when(presence.isNotNull(), F.col("pos"))).alias("last_presence"),
         F.max_by(setter, F.when(setter.isNotNull(), F.col("pos"))).alias("last_values"),
         F.max("present0").alias("present0"),
@@ -253,12 +258,13 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
     touched = final.where(F.coalesce(F.col("last_presence"), F.col("present0"))).select(
         "article", F.coalesce(F.col("last_values"), F.col("base_values")).alias("v"))
     touched = touched.select("article", *[F.col(f"v.{c}").alias(c) for c in PRODUCT_VALUE_COLUMNS])
-    snapshot = (products.join(final.select("article"), "article", "left_anti")
-                .select(PRODUCT_COLUMNS).unionByName(touched.select(PRODUCT_COLUMNS)))
+    snapshot = None if lane else (
+        products.join(final.select("article"), "article", "left_anti")
+        .select(PRODUCT_COLUMNS).unionByName(touched.select(PRODUCT_COLUMNS)))
 
     # Each request's outcome, from its operation's state before the batch.
-    state = ops.select("article", "pos", "present_before", "op_seq", "values_before")
-    requests = requests.join(state, ["article", "pos"], "left")
+    state = ops.select(*keys, "pos", "present_before", "op_seq", "values_before")
+    requests = requests.join(state, [*keys, "pos"], "left")
     present = F.coalesce(F.col("present_before"), F.lit(False))
     reason = (
         F.when(~F.col("allowed"), "not_allowed")
@@ -273,7 +279,8 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
     # values are the catalog's before the batch, later ones follow the
     # previous edit.
     edits = requests.where(F.col("reason").isNull() & (kind == UPDATE))
-    edits = keep(last_before(edits, ["article", "pos"], "seq", F.col("new"), "edit_prev", bucket_width))
+    edits = keep(last_before(edits, [*keys, "pos"], "seq", F.col("new"), "edit_prev",
+                             bucket_width))
     edits = edits.withColumn("old", F.coalesce(F.col("edit_prev"), F.col("values_before")))
     edits = edits.withColumn("details", details_text("old", "new")).select(
         "seq", "batch_id", "article", "old", "new", "details", "user_name", "action_time")
@@ -323,10 +330,14 @@ def diff_products(products: DataFrame, changes: DataFrame) -> DataFrame:
 
 def append_audit_log(products: DataFrame, changes: DataFrame, product_logs: DataFrame,
                      double_entry: bool = False) -> DataFrame:
-    """Log entries for the adds, edits and deletes applied, each kind as one batch."""
-    parts = [replay(products, single_batch(changes, kind), product_logs)
-             .audit_entries(double_entry) for kind in (INSERT, UPDATE, DELETE)]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Log entries for the adds, edits and deletes applied, each kind as one batch.
+
+    The three kinds apply independently against ``products`` (one replay with
+    a lane per kind), as adding, editing and deleting each do on their own.
+    """
+    requests = (changes.where(F.col("change_type").isin(INSERT, UPDATE, DELETE))
+                .withColumn("batch_id", F.lit(1).cast("bigint")))
+    return replay(products, requests, product_logs, lane="change_type").audit_entries(double_entry)
 
 
 def audit_history(product_logs: DataFrame, limit: int | None = None) -> DataFrame:

@@ -39,8 +39,12 @@ def order_totals(shop: Shop) -> DataFrame:
     """Per order id: units and amount of its lines that name a known product.
 
     Lines whose article matches no product (byte-equal) drop out; orders are
-    not consulted, so ids of unknown orders appear too.
+    not consulted, so ids of unknown orders appear too.  Built once per shop.
     """
+    return shop.derived("order_totals", _order_totals)
+
+
+def _order_totals(shop: Shop) -> DataFrame:
     lines = shop.order_items.where(F.col("order_id").isNotNull()) \
         .select("order_id", "article", "quantity")
     prices = shop.products.select("article", "price")

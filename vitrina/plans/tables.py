@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +52,20 @@ def console_reports(shop) -> dict[str, DataFrame]:
 
 
 def export_all_reports(spark: SparkSession, shop, folder: str, now: datetime) -> DataFrame:
-    """Write each report as a CSV folder; ``(report_name, row_count)`` of what was written."""
+    """Write each report as a CSV folder; ``(report_name, row_count)`` of what was written.
+
+    Five reports start from the same per-order totals, so those are computed
+    once and kept for the run.
+    """
+    totals = reports.order_totals(shop).persist(StorageLevel.MEMORY_AND_DISK)
+    shop.share("order_totals", totals)
     counts = []
     for name, report in console_reports(shop).items():
         path = export_csv(report, folder, name, now)
         counts.append(read_export(spark, path, report.columns)
                       .agg(F.count(F.lit(1)).alias("row_count"))
                       .select(F.lit(name).alias("report_name"), "row_count"))
+    totals.unpersist()
     return reduce(DataFrame.unionByName, counts)
 
 

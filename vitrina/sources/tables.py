@@ -40,6 +40,7 @@ class Shop:
             raise ValueError(f"missing tables: {sorted(missing)}")
         self._sources = dict(tables)
         self._frames: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._frames:
@@ -52,6 +53,19 @@ class Shop:
             raise AttributeError(name)
         return self.table(name)
 
+    def derived(self, name: str, build: Callable[["Shop"], DataFrame]) -> DataFrame:
+        """A frame computed from the tables, built once per shop and then shared.
+
+        Jobs that run several reports persist such a frame (see ``share``) so
+        the reports reuse it instead of recomputing it.
+        """
+        if name not in self._derived:
+            self._derived[name] = build(self)
+        return self._derived[name]
+
+    def share(self, name: str, frame: DataFrame) -> None:
+        self._derived[name] = frame
+
     def with_products(self, products: DataFrame) -> "Shop":
         """The same shop with another catalog snapshot."""
         return Shop({**self._sources, **self._frames, "products": products})
