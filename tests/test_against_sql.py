@@ -19,6 +19,9 @@ ORDERED = [
     (reports.low_stock_job, reports.LOW_STOCK_SQL),
     (reports.loyal_clients_job, reports.LOYAL_CLIENTS_SQL),
     (reports.order_status_stats_job, reports.ORDER_STATUS_STATS_SQL),
+    (reports.sales_by_category_job, reports.SALES_BY_CATEGORY_SQL),
+    (reports.delivery_times_job, reports.DELIVERY_TIMES_SQL),
+    (changes.audit_activity_job, changes.AUDIT_ACTIVITY_SQL),
 ]
 
 UNORDERED = [

@@ -346,3 +346,22 @@ def audit_history(product_logs: DataFrame, limit: int | None = None) -> DataFram
                                   "product_article", "product_name", "details") \
         .orderBy(F.col("log_id").desc())
     return ordered.limit(limit) if limit is not None else ordered
+
+
+def audit_activity(product_logs: DataFrame) -> DataFrame:
+    """Audit entries per month, user and action, and how many carry edit details.
+
+    The month comes from the entry's time (NULL when the time is missing or
+    malformed); actions and user names are as stored.
+    """
+    month = F.date_format(F.col("action_time"), "yyyy-MM")
+    with_details = F.coalesce(F.col("details"), F.lit("")) != ""
+    return (
+        product_logs.groupBy(month.alias("month"), "user_name", "action")
+        .agg(F.count(F.lit(1)).alias("entries"), F.count_if(with_details).alias("with_details"))
+        .select("month", "user_name", "action",
+                F.col("entries").cast("bigint").alias("entries"),
+                F.col("with_details").cast("bigint").alias("with_details"))
+        .orderBy(F.col("month").asc_nulls_first(), F.col("user_name").asc_nulls_first(),
+                 F.col("action").asc_nulls_first())
+    )

@@ -272,3 +272,59 @@ REPORTS = {
     "loyal_clients": loyal_clients,
     "order_status_stats": order_status_stats,
 }
+
+
+def sales_by_category(shop: Shop) -> DataFrame:
+    """Orders, units and revenue per category and month.
+
+    Lines join products and orders as in the monthly revenue report; products
+    without a known category keep their category id with a NULL name, and
+    undated orders form the NULL month.  Lines are summed per order and
+    category first, so an order counts once per category.
+    """
+    lines = shop.order_items.where(F.col("order_id").isNotNull()) \
+        .select("order_id", "article", "quantity")
+    products = shop.products.select("article", "category_id", "price")
+    per_order = (lines.join(products, "article")
+                 .groupBy("order_id", "category_id")
+                 .agg(F.sum("quantity").alias("units"),
+                      money_total(F.sum(F.col("quantity") * F.col("price"))).alias("amount")))
+    months = shop.shop_orders.select("order_id", month_text(F.col("order_date")).alias("month"))
+    per_month = (per_order.join(months, "order_id")
+                 .groupBy("month", "category_id")
+                 .agg(F.count(F.lit(1)).alias("order_count"), F.sum("units").alias("units"),
+                      money_total(F.sum("amount")).alias("revenue")))
+    return (
+        per_month.join(shop.categories, "category_id", "left")
+        .select("month", "category_id", "category_name",
+                F.col("order_count").cast("bigint").alias("order_count"),
+                F.col("units").cast("bigint").alias("units"), "revenue")
+        .orderBy(F.col("month").asc_nulls_first(), F.col("category_id").asc_nulls_first())
+    )
+
+
+def delivery_times(shop: Shop) -> DataFrame:
+    """Per pickup point: orders with both dates valid, median and 90th percentile days.
+
+    Days run from order date to delivery date; deliveries dated before their
+    order are counted in ``early_deliveries`` and kept in the percentiles.
+    The percentiles are exact (linear interpolation between ranks) and merge
+    per-partition value counts, so a busy pickup point is never gathered
+    into one task.
+    """
+    dated = shop.shop_orders.where(F.col("order_date").isNotNull()
+                                   & F.col("delivery_date").isNotNull())
+    days = F.datediff(F.col("delivery_date"), F.col("order_date"))
+    return (
+        dated.select("point_id", days.alias("days"))
+        .groupBy("point_id")
+        .agg(F.count(F.lit(1)).alias("orders"),
+             F.percentile(F.col("days"), F.lit(0.5)).alias("median_days"),
+             F.percentile(F.col("days"), F.lit(0.9)).alias("p90_days"),
+             F.count_if(F.col("days") < 0).alias("early_deliveries"))
+        .select("point_id", F.col("orders").cast("bigint").alias("orders"),
+                F.col("median_days").cast("double").alias("median_days"),
+                F.col("p90_days").cast("double").alias("p90_days"),
+                F.col("early_deliveries").cast("bigint").alias("early_deliveries"))
+        .orderBy(F.col("point_id").asc_nulls_first())
+    )

@@ -80,6 +80,10 @@ def audit_history_job(spark: SparkSession, root: str) -> DataFrame:
     return changes.audit_history(raw_logs)
 
 
+def audit_activity_job(spark: SparkSession, root: str) -> DataFrame:
+    return changes.audit_activity(load_shop(spark, root).product_logs)
+
+
 @dataclass(frozen=True)
 class ReplayOutput:
     snapshot: str
@@ -276,3 +280,14 @@ FROM chain
 """
 
 DIFF_PRODUCTS_SQL = f"SELECT seq, article, details FROM ({_EDITS})"
+
+AUDIT_ACTIVITY_SQL = """
+SELECT CASE WHEN regexp_matches(action_time,
+                                '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+            THEN strftime(TRY_CAST(action_time AS TIMESTAMP), '%Y-%m') END AS month,
+       user_name, action, CAST(COUNT(*) AS BIGINT) AS entries,
+       CAST(COUNT(*) FILTER (WHERE COALESCE(details, '') <> '') AS BIGINT) AS with_details
+FROM product_logs
+GROUP BY ALL
+ORDER BY month NULLS FIRST, user_name NULLS FIRST, action NULLS FIRST
+"""

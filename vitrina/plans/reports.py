@@ -45,6 +45,14 @@ def order_status_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_status_stats(load_shop(spark, root))
 
 
+def sales_by_category_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.sales_by_category(load_shop(spark, root))
+
+
+def delivery_times_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.delivery_times(load_shop(spark, root))
+
+
 TOP_PRODUCTS_SQL = f"""
 SELECT p.product_name, p.article, c.category_name,
        CAST(SUM(oi.quantity) AS BIGINT) AS units_sold,
@@ -179,3 +187,29 @@ SELECT status_name AS status, CAST(order_count AS BIGINT) AS order_count,
 FROM per_status
 ORDER BY order_count DESC, status
 """
+
+SALES_BY_CATEGORY_SQL = f"""
+SELECT strftime({date_sql('o.order_date')}, '%Y-%m') AS month, p.category_id, c.category_name,
+       CAST(COUNT(DISTINCT o.order_id) AS BIGINT) AS order_count,
+       CAST(SUM(oi.quantity) AS BIGINT) AS units,
+       CAST(SUM(oi.quantity * p.price2) AS DECIMAL(38,2)) AS revenue
+FROM shop_orders o
+JOIN order_items oi ON o.order_id = oi.order_id
+JOIN {PRICED_PRODUCTS} p ON oi.article = p.article
+LEFT JOIN categories c ON p.category_id = c.category_id
+GROUP BY month, p.category_id, c.category_name
+ORDER BY month NULLS FIRST, p.category_id NULLS FIRST
+"""
+
+DELIVERY_TIMES_SQL = f"""
+WITH dated AS (
+    SELECT point_id, {date_sql('delivery_date')} - {date_sql('order_date')} AS days
+    FROM shop_orders
+    WHERE {date_sql('order_date')} IS NOT NULL AND {date_sql('delivery_date')} IS NOT NULL
+)
+SELECT point_id, CAST(COUNT(*) AS BIGINT) AS orders,
+       CAST(quantile_cont(days, 0.5) AS DOUBLE) AS median_days,
+       CAST(quantile_cont(days, 0.9) AS DOUBLE) AS p90_days,
+       CAST(COUNT(*) FILTER (WHERE days < 0) AS BIGINT) AS early_deliveries
+FROM dated GROUP BY point_id ORDER BY point_id NULLS FIRST
+"""
