@@ -69,3 +69,13 @@ def test_audit_log_applies_each_kind_against_the_catalog(spark, data):
     ids = [r.log_id for r in double]
     assert len(ids) == len(set(ids)) and min(ids) > base
     assert sum(r.user_name == "admin" for r in double) == sum(a != "Удаление" for _, a, *_ in want)
+
+
+def test_replay_job_resumes_in_its_folder(spark):
+    from vitrina.plans.changes import apply_change_batches_job
+    root = data_root("sf0.001")
+    folder = spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/resume-job-" + str(id(root))
+    first = sorted(map(repr, apply_change_batches_job(spark, root, 2, folder).collect()))
+    again = sorted(map(repr, apply_change_batches_job(spark, root, 2, folder).collect()))
+    fresh = sorted(map(repr, apply_change_batches_job(spark, root).collect()))
+    assert first == again == fresh

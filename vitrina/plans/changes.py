@@ -141,17 +141,26 @@ def replayed_shop(spark: SparkSession, root: str) -> Shop:
 
 
 def apply_change_batches_job(spark: SparkSession, root: str,
-                             batches_per_epoch: int | None = None) -> DataFrame:
-    """Replay the whole feed; write snapshot, audit log and rejects; return the snapshot."""
+                             batches_per_epoch: int | None = None,
+                             folder: str | None = None) -> DataFrame:
+    """Replay the whole feed; write snapshot, audit log and rejects; return the snapshot.
+
+    Pass the ``folder`` of an earlier, stopped run (and the same
+    ``batches_per_epoch``) to resume it at its first unfinished epoch;
+    without one, a new folder is used.
+    """
     shop = load_shop(spark, root)
-    folder = new_run_folder(spark, "replay")
+    folder = folder or new_run_folder(spark, "replay")
     out = replay_in_epochs(spark, shop, folder, batches_per_epoch)
-    raw_logs = spark.read.schema(AUDIT_ENTRY).parquet(f"{root.rstrip('/')}/product_logs.parquet")
-    new_entries = [spark.read.parquet(p) for p in out.audit]
-    reduce(DataFrame.unionByName, [raw_logs, *new_entries]) \
-        .write.parquet(f"{folder}/product_logs")
-    reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in out.rejected]) \
-        .write.parquet(f"{folder}/rejected")
+    if not table_exists(spark, f"{folder}/product_logs"):
+        raw_logs = spark.read.schema(AUDIT_ENTRY).parquet(
+            f"{root.rstrip('/')}/product_logs.parquet")
+        new_entries = [spark.read.parquet(p) for p in out.audit]
+        reduce(DataFrame.unionByName, [raw_logs, *new_entries]) \
+            .write.parquet(f"{folder}/product_logs")
+    if out.rejected and not table_exists(spark, f"{folder}/rejected"):
+        reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in out.rejected]) \
+            .write.parquet(f"{folder}/rejected")
     return spark.read.schema(TYPED["products"]).parquet(out.snapshot)
 
 

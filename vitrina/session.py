@@ -19,6 +19,11 @@ from pyspark.sql import SparkSession
 # forcing skew handling keeps the split even when it costs an extra shuffle,
 # because a hot article or client may hold a large share of all order lines.
 DEFAULT_CONF = {
+    # A join side is broadcast only when its size is known to be small: from
+    # file statistics at planning time, or from the measured size of its
+    # finished shuffle stage under AQE.  Larger sides use sort-merge joins.
+    "spark.sql.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
