@@ -67,7 +67,6 @@ def replay(products: list[dict], changes: list[dict]):
     for r in rows.values():
         batches.setdefault(r["batch_id"], []).append(r)
     rejected, audit = {}, []
-    rank = {"insert": 0, "update": 1, "delete": 2}
     for batch_id in sorted(batches):
         for kind in ("insert", "update", "delete"):
             part = sorted((r for r in batches[batch_id] if r["change_type"] == kind),
@@ -106,8 +105,6 @@ def replay(products: list[dict], changes: list[dict]):
                     elif art in catalog:
                         audit.append((r["seq"], "Удаление", art, before[art]["product_name"], ""))
                         del catalog[art]
-        del rank
-        rank = {}
     for r in rows.values():
         if r["change_type"] not in ("insert", "update", "delete") and r["role"] == ADMIN:
             rejected[r["seq"]] = "unknown_change_type"

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import seconds_text
 from ..functions.money import price_text, value_text
+from ..session import shared_root
 from ..sources.schemas import PRODUCT_COLUMNS, PRODUCT_VALUE_COLUMNS
 from .access import ADMIN
 from .sequence import DEFAULT_BUCKET_WIDTH, last_before
@@ -111,10 +112,10 @@ class Replay:
     requests: DataFrame      # every distinct request with ``reason`` (NULL when applied)
     edits: DataFrame         # applied edits: seq, article, old and new values, details
     base_log_id: Column      # the largest existing log id (a scalar subquery)
-    cached: tuple = ()       # intermediate frames kept for reuse across outputs
+    cached: tuple = ()       # the checkpointed intermediates the outputs read
 
     def release(self) -> None:
-        """Drop the cached intermediates once every output has been written."""
+        """Drop any copies of the intermediates still held in memory."""
         for frame in self.cached:
             frame.unpersist()
 
@@ -202,13 +203,20 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
     keys = [lane, "article"] if lane else ["article"]
     op_keys = list(dict.fromkeys([*keys, "pos", "change_type"]))
     kept: list[DataFrame] = []
+    shared_root(products.sparkSession)
 
     def keep(frame: DataFrame) -> DataFrame:
         # Each scan reads its input twice (bucket summaries and the rows
-        # themselves), and every output reads the final state: materialise
-        # those inputs once instead of recomputing their lineage.
-        kept.append(frame.persist(StorageLevel.MEMORY_AND_DISK))
-        return kept[-1]
+        # themselves), and every output reads the final state.  Checkpointing
+        # those inputs to the shared checkpoint folder cuts the lineage, so
+        # later plans stay small and a lost executor never forces a
+        # recomputation from the raw feed; persisting first lets the
+        # checkpoint write what was just computed instead of computing again.
+        cached = frame.persist(StorageLevel.MEMORY_AND_DISK)
+        checkpointed = cached.checkpoint(eager=True)
+        cached.unpersist()
+        kept.append(checkpointed)
+        return checkpointed
 
     kind = F.col("change_type")
     requests = distinct_requests(changes).withColumns({

@@ -123,6 +123,7 @@ def replay_in_epochs(spark: SparkSession, shop: Shop, folder: str,
             result.snapshot.write.parquet(f"{attempt}/products")
             result.audit_entries().write.parquet(f"{attempt}/audit")
             result.rejected.write.parquet(f"{attempt}/rejected")
+            result.release()
             spark.createDataFrame([(attempt,)], "attempt string").write.parquet(commit)
         attempt = spark.read.parquet(commit).first()["attempt"]
         current = spark.read.schema(TYPED["products"]).parquet(f"{attempt}/products")

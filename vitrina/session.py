@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every vitrina job relies on.  AQE re-plans joins from runtime sizes
@@ -72,12 +73,14 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been committed at ``path``."""
+    """Whether a Parquet table has been committed at ``path``.
+
+    A missing folder and a folder without data files both count as absent.
+    """
     try:
         spark.read.parquet(path).schema
-    except Exception as err:  # Spark raises AnalysisException for a missing path
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(err):
+    except AnalysisException as err:
+        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return False
         raise
     return True
