@@ -88,3 +88,13 @@ def test_exported_report_reads_back_as_its_text(spark, scratch):
     text = report.select([F.col(c).cast("string") for c in report.columns])
     assert sorted(map(repr, read_export(spark, path, report.columns).collect())) == \
         sorted(map(repr, text.collect()))
+
+
+def test_export_with_the_shops_headings(spark, scratch):
+    import glob
+    from vitrina.sources.csv_export import REPORT_LABELS
+    report = reports.revenue_by_month(load_shop(spark, data_root("sf0.001")))
+    path = export_csv(report, scratch, "revenue_by_month", datetime(2025, 1, 2),
+                      labels=REPORT_LABELS["revenue_by_month"])
+    header = open(glob.glob(f"{path}/part-*.csv")[0], encoding="utf-8").readline().strip()
+    assert header == "Месяц,Заказов,Выручка,Рост (%),Накоп. выручка"

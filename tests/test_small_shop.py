@@ -216,3 +216,30 @@ def test_replay_batches_in_order_with_audit(spark):
     assert double[0] == (10 + 3, "admin", "новый", "")
     assert double[1] == (10 + 4, "Орлова", "новый", "")
     assert [d[0] for d in double] == sorted({d[0] for d in double})
+
+
+def test_report_invariants(spark):
+    shop = make_shop(spark)
+    months = reports.revenue_by_month(shop).collect()
+    dated = [r for r in months if r.month is not None]
+    assert dated[-1].cumulative_revenue == sum(r.revenue for r in dated)
+    loyal = {r.user_id for r in reports.loyal_clients(shop, more_than=0).collect()}
+    assert loyal == {r.user_id for r in reports.client_segmentation(shop).collect()}
+
+
+def test_insert_then_delete_restores_the_catalog(spark):
+    feed = [_change(1, 1, "insert", "N1", "новый", 10.0, 1),
+            _change(2, 2, "delete", "N1")]
+    shop = make_shop(spark, product_changes=feed)
+    added, _ = changes.insert_products(shop.products, shop.product_changes)
+    assert added.count() == 5
+    restored = changes.replay(shop.products, shop.product_changes).snapshot
+    assert sorted(map(repr, restored.collect())) == sorted(map(repr, shop.products.collect()))
+
+
+def test_dimension_lookup_single_list(spark):
+    shop = make_shop(spark)
+    assert catalog.dimension_lookup(shop).count() == 5
+    rows = catalog.dimension_lookup(shop, "manufacturer").collect()
+    assert [(r.dimension, r.id, r.name) for r in rows] == [("manufacturer", 1, "Acme"),
+                                                           ("manufacturer", 2, "Bolt")]

@@ -32,14 +32,15 @@ def permission_columns(role: F.Column) -> dict[str, F.Column]:
     }
 
 
-def with_permissions(frame: DataFrame, role_col: str = "role_name") -> DataFrame:
+def role_permissions(frame: DataFrame, role_col: str = "role_name") -> DataFrame:
+    """``frame`` plus the five rights of the role named in ``role_col``."""
     return frame.withColumns(permission_columns(F.col(role_col)))
 
 
 def user_permissions(users: DataFrame, roles: DataFrame) -> DataFrame:
     """Per user: the role name (NULL when unknown) and its five rights."""
     named = users.select("user_id", "role_id").join(roles, "role_id", "left")
-    return with_permissions(named).select("user_id", "role_name", *PERMISSION_FLAGS)
+    return role_permissions(named).select("user_id", "role_name", *PERMISSION_FLAGS)
 
 
 def credentials(users: DataFrame, roles: DataFrame) -> DataFrame:
@@ -88,5 +89,5 @@ def resolve_logins(attempts: DataFrame, users: DataFrame, roles: DataFrame) -> D
 def login_sessions(attempts: DataFrame, users: DataFrame, roles: DataFrame) -> DataFrame:
     """Sessions of accepted attempts, with the rights their role grants."""
     resolved = resolve_attempts(distinct_attempts(attempts), users, roles)
-    return (with_permissions(resolved.where(F.col("accepted")))
+    return (role_permissions(resolved.where(F.col("accepted")))
             .select("attempt_id", "attempt_time", "role_name", "user_name", *PERMISSION_FLAGS))

@@ -39,8 +39,17 @@ def product_catalog(shop: Shop, manufacturer_id: int | None = None) -> DataFrame
     )
 
 
-def dimension_lookup(shop: Shop) -> DataFrame:
-    """``(dimension, id, name)`` for every category, manufacturer and supplier."""
+DIMENSIONS = ("category", "manufacturer", "supplier")
+
+
+def dimension_lookup(shop: Shop, dimension: str | None = None) -> DataFrame:
+    """``(dimension, id, name)`` for every category, manufacturer and supplier.
+
+    With ``dimension`` ('category', 'manufacturer' or 'supplier') only that
+    list, as one drop-down of the product form shows it.
+    """
+    if dimension is not None and dimension not in DIMENSIONS:
+        raise ValueError(f"unknown dimension {dimension!r}; expected one of {DIMENSIONS}")
     parts = [
         shop.categories.select(F.lit("category").alias("dimension"),
                                F.col("category_id").alias("id"),
@@ -52,6 +61,8 @@ def dimension_lookup(shop: Shop) -> DataFrame:
                               F.col("supplier_id").alias("id"),
                               F.col("supplier_name").alias("name")),
     ]
+    if dimension is not None:
+        return parts[DIMENSIONS.index(dimension)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 

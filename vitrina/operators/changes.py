@@ -2,8 +2,8 @@
 
 The feed holds insert, update and delete requests in batches.  A replay
 applies batches one after another by ascending ``batch_id``, each against the
-catalog left by the previous one.  Only requests from the role
-'Администратор' take effect, and repeated deliveries (equal ``seq``) count
+catalog left by the previous one.  Only requests from a role that may edit
+products ('Администратор', see ``access``) take effect, and repeated deliveries (equal ``seq``) count
 once.  Within a batch, per article:
 
 * insert: the lowest-seq valid request adds the product, unless present;
@@ -35,7 +35,7 @@ from ..functions.dates import seconds_text
 from ..functions.money import price_text, value_text
 from ..session import shared_root
 from ..sources.schemas import PRODUCT_COLUMNS, PRODUCT_VALUE_COLUMNS
-from .access import ADMIN
+from .access import permission_columns
 from .sequence import DEFAULT_BUCKET_WIDTH, last_before
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -221,7 +221,7 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
     kind = F.col("change_type")
     requests = distinct_requests(changes).withColumns({
         "pos": F.col("batch_id") * 3 + _kind_rank(kind),
-        "allowed": F.coalesce(F.col("role") == ADMIN, F.lit(False)),
+        "allowed": permission_columns(F.col("role"))["can_edit"],
         "check": F.when(kind.isin(INSERT, UPDATE), reject_reason()),
         "new": _values(),
     })
@@ -326,7 +326,7 @@ def update_products(products: DataFrame, changes: DataFrame) -> DataFrame:
 def delete_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The catalog without the products named by allowed delete requests."""
     deleted = (changes.where((F.col("change_type") == DELETE)
-                             & F.coalesce(F.col("role") == ADMIN, F.lit(False)))
+                             & permission_columns(F.col("role"))["can_edit"])
                .where(F.col("article").isNotNull()).select("article").distinct())
     return products.join(deleted, "article", "left_anti")
 

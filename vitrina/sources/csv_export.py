@@ -50,13 +50,19 @@ def as_text(report: DataFrame) -> DataFrame:
     return report.select([F.col(c).cast("string").alias(c) for c in report.columns])
 
 
-def export_csv(report: DataFrame, root: str, name: str, now: datetime) -> str:
+def export_csv(report: DataFrame, root: str, name: str, now: datetime,
+               labels: dict[str, str] | None = None) -> str:
     """Write ``report`` as a CSV folder under ``root``; returns its path.
 
-    Raises if the folder exists, so an earlier export is never replaced.
+    ``labels`` renames columns in the header (for example to the shop's own
+    report headings, see ``REPORT_LABELS``).  Raises if the folder exists, so
+    an earlier export is never replaced.
     """
     path = f"{root.rstrip('/')}/{export_name(name, now)}"
-    as_text(report).write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    text = as_text(report)
+    if labels:
+        text = text.select([F.col(c).alias(labels.get(c, c)) for c in text.columns])
+    text.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
     return path
 
 
@@ -64,3 +70,31 @@ def read_export(spark: SparkSession, path: str, columns: list[str]) -> DataFrame
     """An exported CSV folder read back as text columns; an empty field is NULL."""
     schema = StructType([StructField(c, StringType(), True) for c in columns])
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+
+
+# The shop console's own column headings per report, in column order.
+REPORT_LABELS = {
+    "top_products": {"product_name": "Название", "article": "Артикул",
+                     "category_name": "Категория", "units_sold": "Продано",
+                     "revenue": "Выручка", "order_count": "Заказов"},
+    "revenue_by_month": {"month": "Месяц", "order_count": "Заказов", "revenue": "Выручка",
+                         "growth_pct": "Рост (%)", "cumulative_revenue": "Накоп. выручка"},
+    "products_without_sales": {"article": "Артикул", "product_name": "Товар",
+                               "category_name": "Категория", "price": "Цена",
+                               "quantity_in_stock": "Остаток"},
+    "client_segmentation": {"client": "Клиент", "order_count": "Заказов",
+                            "total_spent": "Всего (Р)", "avg_order_value": "Ср. чек (Р)",
+                            "segment": "Сегмент"},
+    "discount_above_average": {"product_name": "Товар", "category_name": "Категория",
+                               "discount": "Скидка (%)", "category_avg": "Ср. по кат. (%)",
+                               "difference": "Разница (%)"},
+    "low_stock": {"product_name": "Товар", "article": "Артикул", "category_name": "Категория",
+                  "quantity_in_stock": "Остаток", "supplier_name": "Поставщик",
+                  "recent_units": "Продано/30дн"},
+    "loyal_clients": {"client": "Клиент", "order_count": "Заказов", "units": "Товаров",
+                      "units_pct": "% Товаров", "total_spent": "Сумма (Р)",
+                      "avg_order_value": "Ср. стоимость (Р)"},
+    "order_status_stats": {"status": "Статус", "order_count": "Заказов",
+                           "orders_pct": "% Заказов", "revenue": "Сумма (Р)",
+                           "avg_order_value": "Ср. стоимость (Р)"},
+}
