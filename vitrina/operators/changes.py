@@ -106,7 +106,11 @@ def _kind_rank(kind: Column) -> Column:
 
 @dataclass(frozen=True)
 class Replay:
-    """The lazy results of replaying a change feed onto a catalog."""
+    """The results of replaying a change feed onto a catalog.
+
+    The intermediate operation state is checkpointed when ``replay`` runs;
+    the frames here read from those checkpoints and are computed on use.
+    """
 
     snapshot: DataFrame | None  # the final catalog, product columns
     requests: DataFrame      # every distinct request with ``reason`` (NULL when applied)
