@@ -98,3 +98,16 @@ def test_export_with_the_shops_headings(spark, scratch):
                       labels=REPORT_LABELS["revenue_by_month"])
     header = open(glob.glob(f"{path}/part-*.csv")[0], encoding="utf-8").readline().strip()
     assert header == "Месяц,Заказов,Выручка,Рост (%),Накоп. выручка"
+
+
+def test_missing_discount_column_loads_as_zero(spark, scratch):
+    from vitrina.sources.schemas import RAW
+    from vitrina.sources.tables import load_table
+    with_discount = spark.createDataFrame(
+        [("A1", "x", None, None, None, 1.0, None, 1, None, None, None)], RAW["products"])
+    with_discount.write.parquet(f"{scratch}/with/products.parquet")
+    without = with_discount.drop("discount")
+    without.write.parquet(f"{scratch}/without/products.parquet")
+    assert load_table(spark, f"{scratch}/with", "products").first().discount is None
+    row = load_table(spark, f"{scratch}/without", "products").first()
+    assert row.discount == 0 and row.price == Decimal("1.00")
