@@ -56,14 +56,11 @@ def shared_root(spark: SparkSession) -> str:
     When the session has no checkpoint folder (a local run), a fresh one is
     made under the system temp folder and registered with the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-        root = checkpoint if checkpoint else None
-    if not root:
-        root = tempfile.mkdtemp(prefix="vitrina-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrina-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
