@@ -22,7 +22,8 @@ def data_root(name: str) -> str:
 def spark():
     session = build_session("vitrina-tests", master="local[*]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
+    if not (session.conf.get("spark.checkpoint.dir", None)
+            or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vitrina-tests-"))
     yield session
 

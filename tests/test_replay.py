@@ -6,6 +6,7 @@ import brute_replay
 from conftest import data_root
 from vitrina.operators import changes
 from vitrina.plans.changes import replay_in_epochs
+from vitrina.session import shared_root
 from vitrina.sources.tables import load_shop
 
 
@@ -36,7 +37,7 @@ def test_replay_matches_batch_by_batch(spark, data, bucket_width):
 
 def test_epochs_resume_after_a_stop(spark):
     shop = load_shop(spark, data_root("sf0.001"))
-    folder = spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/resume-test-" + str(id(shop))
+    folder = shared_root(spark) + "/resume-test-" + str(id(shop))
     assert replay_in_epochs(spark, shop, folder, batches_per_epoch=2, max_epochs=2) is None
     resumed = replay_in_epochs(spark, shop, folder, batches_per_epoch=2)
     whole = changes.replay(shop.products, shop.product_changes).snapshot
@@ -74,7 +75,7 @@ def test_audit_log_applies_each_kind_against_the_catalog(spark, data):
 def test_replay_job_resumes_in_its_folder(spark):
     from vitrina.plans.changes import apply_change_batches_job
     root = data_root("sf0.001")
-    folder = spark.conf.get("spark.checkpoint.dir").rstrip("/") + "/resume-job-" + str(id(root))
+    folder = shared_root(spark) + "/resume-job-" + str(id(root))
     first = sorted(map(repr, apply_change_batches_job(spark, root, 2, folder).collect()))
     again = sorted(map(repr, apply_change_batches_job(spark, root, 2, folder).collect()))
     fresh = sorted(map(repr, apply_change_batches_job(spark, root).collect()))
