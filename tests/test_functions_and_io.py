@@ -111,3 +111,14 @@ def test_missing_discount_column_loads_as_zero(spark, scratch):
     assert load_table(spark, f"{scratch}/with", "products").first().discount is None
     row = load_table(spark, f"{scratch}/without", "products").first()
     assert row.discount == 0 and row.price == Decimal("1.00")
+
+
+def test_console_export_counts_every_report_row(spark, scratch):
+    from vitrina.plans.tables import console_reports, export_all_reports
+    shop = load_shop(spark, data_root("sf0.001"))
+    counts = {r.report_name: r.row_count for r in
+              export_all_reports(spark, shop, scratch, datetime(2025, 5, 6, 7, 8, 9)).collect()}
+    fresh = load_shop(spark, data_root("sf0.001"))
+    assert counts == {name: report.count() for name, report in console_reports(fresh).items()}
+    import glob
+    assert len(glob.glob(f"{scratch}/*_20250506_070809")) == 8
