@@ -1,7 +1,7 @@
 """A plain, one-batch-at-a-time replay of the change feed in Python.
 
 It follows the replay rules literally (batches in ascending batch id, each
-against the catalog the previous one left) and serves as the reference the
+against the catalog the previous one left) and is the yardstick the
 Spark replay is checked against on small tables.
 """
 

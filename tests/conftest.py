@@ -9,7 +9,7 @@ import pytest
 sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from vitrina.session import build_session  # noqa: E402
+from vitrina.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
