@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.tables import components, settled
-from vitrina.llm.textbytes import BASE, LOWER, blocks, distinct, mix, shingle_hashes, span_hashes, utf8, word_spans
+from vitrina.llm.textbytes import BASE, LOWER, WHITE_SPACE, blocks, distinct, mix, shingle_hashes, span_hashes, utf8, word_spans
 
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
@@ -35,7 +35,7 @@ def shingle_sets(column: pa.Array, size: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, ascending; A-Z count as a-z."""
     data, offsets = utf8(column)
     data = LOWER[data]
-    starts, ends, first = word_spans(data, offsets)
+    starts, ends, first = word_spans(~WHITE_SPACE[data], offsets)
     hashes, first = shingle_hashes(span_hashes(data, starts, ends), first, size)
     return [distinct(hashes[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import language_id, near_duplicates, personal_data, secrets, toxicity
+from vitrina.llm import archives, decontamination, language_id, near_duplicates, packing, personal_data, secrets, toxicity
+from vitrina.session import new_run_folder
 
 #: Share of scores from which a text counts as toxic.
 TOXIC_FROM = 0.3
@@ -55,8 +58,8 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     """The toxicity of each document, with a lexicon learned from three quarters of the labelled ones."""
     docs = table(spark, root, "documents")
     labels = table(spark, root, "labels").select("doc_id", "toxic").where(~held_out())
-    lexicon = toxicity.learn_lexicon(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = toxicity.score_toxicity(docs, lexicon)
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -68,3 +71,26 @@ def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
     base = F.filter(spans, lambda s: s["exact"])
     return found.select("doc_id", *(count_of(base, k).alias(f"n_{k}") for k in personal_data.KINDS),
                         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
+def contamination_job(spark: SparkSession, root: str) -> DataFrame:
+    """The benchmark items that each document holds."""
+    return decontamination.contamination(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+def archives_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as read back from deduplicated web archives, written to the shared folder."""
+    folder = new_run_folder(spark, "archives")
+    archives.write_archives(archives.resolve_revisits(table(spark, root, "pages")), folder)
+    return archives.read_archives(spark, folder)
+
+
+def packing_job(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences; the ids as their CRC-32."""
+    packed = packing.pack(table(spark, root, "documents"), tokenizer or default_tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def default_tokenizer() -> str:
+    """The word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

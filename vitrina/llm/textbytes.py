@@ -64,16 +64,18 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and for each text the number of its first word (one more entry ends the last)."""
-    inside = ~WHITE_SPACE[data]
-    edge = np.ones(len(data) + 1, bool)  # a word may start here or end before here
-    edge[1:-1] = ~inside[:-1]
-    edge[offsets] = True
-    starts = np.flatnonzero(inside & edge[:-1])
-    edge[:-1] = ~inside
-    edge[offsets] = True
-    ends = np.flatnonzero(inside & edge[1:]) + 1
+def word_spans(inside: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every run of bytes marked ``inside``, and for each text the number of its first run (one more entry ends the last).
+
+    No run crosses from one text to the next, or one of the positions ``cuts``.
+    """
+    broken = np.zeros(len(inside) + 1, bool)
+    broken[offsets] = True
+    if cuts is not None:
+        broken[cuts] = True
+    outside = np.concatenate(([True], ~inside, [True]))
+    starts = np.flatnonzero(inside & (broken[:-1] | outside[:-2]))
+    ends = np.flatnonzero(inside & (broken[1:] | outside[2:])) + 1
     return starts, ends, np.searchsorted(starts, offsets)
 
 
