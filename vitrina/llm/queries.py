@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import archives, decontamination, language_id, near_duplicates, packing, personal_data, secrets, toxicity
+from vitrina.llm import archives, decontamination, language_id, near_duplicates, packing, personal_data, repeats, secrets, toxicity
 from vitrina.session import new_run_folder
 
 #: Share of scores from which a text counts as toxic.
@@ -94,3 +94,10 @@ def packing_job(spark: SparkSession, root: str, tokenizer: str | None = None) ->
 def default_tokenizer() -> str:
     """The word tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def repeats_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document repeats elsewhere in strings of 200 bytes, and the digest of the rest."""
+    cut = repeats.remove_repeats(table(spark, root, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
