@@ -18,10 +18,10 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.rows import map_texts
+from vitrina.llm.rows import map_texts, text_column
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[str, int, int]
@@ -228,27 +228,34 @@ def fit_personal_data(docs: DataFrame, text: str = "text", sample_contexts: int
     return train(examples)
 
 
+def spans_in(text: str, weights: dict[tuple[str, str], float]) -> list[tuple[str, int, int, bool]]:
+    """(kind, start, end, exact) of every exact match, and of what the model adds without overlapping one; by kind, then start."""
+    exact = exact_spans(text)
+    spans = [(*s, True) for s in exact]
+    for start, end in contexts(text):
+        for kind, a, b in best_spans(text[start:end], weights):
+            if all(b + start <= s[1] or s[2] <= a + start for s in exact):
+                spans.append((kind, a + start, b + start, False))
+    return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))
+
+
 def find_personal_data(docs: DataFrame, weights: dict[tuple[str, str], float], key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, spans) for every row of ``docs``; spans: array of (kind, start, end, exact), code points, end exclusive.
 
-    Every exact match is kept; the model adds spans that overlap none of them. Ordered by kind, then start.
     Null and empty texts have no spans. Repeated rows and null keys are kept as they are.
     """
     def results(_: list, texts: list[str]) -> Iterator[tuple]:
-        for t in texts:
-            exact = exact_spans(t)
-            spans = [(*s, True) for s in exact]
-            for start, end in contexts(t):
-                for kind, a, b in best_spans(t[start:end], weights):
-                    if all(b + start <= s[1] or s[2] <= a + start for s in exact):
-                        spans.append((kind, a + start, b + start, False))
-            spans.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
-            yield ([dict(zip(("kind", "start", "end", "exact"), s, strict=True)) for s in spans],)
+        return (([dict(zip(("kind", "start", "end", "exact"), s, strict=True)) for s in spans_in(t, weights)],) for t in texts)
 
     key_type = docs.schema[key].dataType.simpleString()
     return map_texts(docs, key, text, f"key {key_type}, spans array<struct<kind string, start bigint, end bigint, exact boolean>>", results).withColumnRenamed("key", key)
 
 
+def masked(text: str | Column, weights: dict[tuple[str, str], float]) -> Column:
+    """Each text with its personal data masked; a null text becomes an empty one."""
+    return text_column(text, "string", lambda: lambda t: mask(t, [s[:3] for s in spans_in(t, weights)]))
+
+
 def mask(text: str, spans: Iterable[tuple[str, int, int]]) -> str:
     """The text with each span, overlapping ones together, replaced by the kind of the first, as in ``[EMAIL]``."""
     out, at = [], 0

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import archives, decontamination, language_id, near_duplicates, packing, personal_data, repeats, secrets, toxicity
+from vitrina.llm import archives, decontamination, fingerprints, language_id, near_duplicates, packing, personal_data, repeats, secrets, toxicity
 from vitrina.session import new_run_folder
 
 #: Share of scores from which a text counts as toxic.
@@ -59,7 +59,7 @@ def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     labels = table(spark, root, "labels").select("doc_id", "toxic").where(~held_out())
     model = toxicity.fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = toxicity.score_toxicity(docs, model)
+    scored = docs.select("doc_id", toxicity.toxicity_score("text", model).alias("score"))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
 
 
@@ -101,3 +101,8 @@ def repeats_job(spark: SparkSession, root: str) -> DataFrame:
     cut = repeats.remove_repeats(table(spark, root, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("bigint").alias("n_spans"), "kept_sha256")
+
+
+def fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of each document and of its edited text, and how alike it is to that and to the next document's."""
+    return fingerprints.edit_stability(table(spark, root, "documents"))

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
@@ -31,6 +33,20 @@ def map_texts(docs: DataFrame, key: str, text: str, schema: str,
     return docs.select(docs[key].alias("key"), docs[text].alias("text")).mapInArrow(over, schema)
 
 
+def text_column(text: str | Column, kind: str, prepared: Callable[[], Callable[[str], object]]) -> Column:
+    """A column of type ``kind`` with what a function makes of each whole text; null texts are passed on as empty ones.
+
+    ``prepared`` is called once per task and gives that function.
+    """
+    def over(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        function = prepared()
+        for texts in batches:
+            yield pd.Series([function(t or "") for t in texts], dtype=object)
+
+    over.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return F.pandas_udf(over, kind)(text)
+
+
 def struct(schema: str) -> StructType:
     """The struct type that a DDL string like ``a long, b string`` names."""
     kind = _parse_datatype_string(schema)

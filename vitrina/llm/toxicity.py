@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.rows import map_texts
+from vitrina.llm.rows import map_texts, text_column
 
 #: Look-alikes of Latin letters, and digits and signs used for them.
 LOOK_ALIKES = {
@@ -135,12 +135,10 @@ def fit_curve(sample: DataFrame, lexicon: dict[str, float]) -> list[float]:
     return w.tolist()
 
 
-def score_toxicity(docs: DataFrame, model: Toxicity, key: str = "doc_id", text: str = "text", exceptions: Sequence[str] = EXCEPTIONS) -> DataFrame:
-    """(key, score) for every row of ``docs``, from 0 to 1; a null text counts as empty. Repeated rows and null keys are kept."""
-    def results(_: list, texts: list[str]) -> Iterator[tuple]:
+def toxicity_score(text: str | Column, model: Toxicity, exceptions: Sequence[str] = EXCEPTIONS) -> Column:
+    """The score of each text, from 0 to 1; a null text counts as empty."""
+    def prepared() -> Callable[[str], float]:
         automaton = matcher(model.lexicon, exceptions)
-        for t in texts:
-            yield (1 / (1 + math.exp(-max(-30.0, min(30.0, math.sumprod(model.curve, measures(t, automaton)))))),)
+        return lambda t: 1 / (1 + math.exp(-max(-30.0, min(30.0, math.sumprod(model.curve, measures(t, automaton))))))
 
-    key_type = docs.schema[key].dataType.simpleString()
-    return map_texts(docs, key, text, f"key {key_type}, score double", results).withColumnRenamed("key", key)
+    return text_column(text, "double", prepared)
