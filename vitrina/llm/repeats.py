@@ -27,8 +27,8 @@ from vitrina.llm.tables import settled
 from vitrina.llm.textbytes import BASE, blocks, distinct, mix, span_hashes, utf8
 
 LENGTH, GRAM = 200, 32
-#: Contexts in a shard, about.
-SHARD_CONTEXTS = 4096
+#: Contexts in a shard, about (small ones sort within a processor's cache); contexts of one anchor that a shard takes at most, about.
+SHARD_CONTEXTS, ANCHOR_CONTEXTS = 512, 4096
 POSITION_BITS = np.uint64(31)
 
 
@@ -42,9 +42,9 @@ def gram_hashes(data: np.ndarray) -> np.ndarray:
     """Hash of the GRAM bytes from each position on."""
     total, width = eights(np.concatenate((data, np.zeros(GRAM, np.uint8)))), 8
     while width < GRAM:
-        total = mix(total[:-width] * BASE + total[width:])
+        total = total[:-width] * (BASE + np.uint64(2 * width)) + total[width:]
         width *= 2
-    return total[: len(data)]
+    return mix(total[: len(data)])
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +89,7 @@ def tied_suffixes(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndarra
     ``length`` bytes from each of them lie within ``data``. The number is the rank in the suffix array.
     """
     first = eights(data)
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     fresh = np.concatenate(([True], first[order][1:] != first[order][:-1]))
     rank = np.empty(len(data), np.int64)
     rank[order] = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
@@ -99,7 +99,7 @@ def tied_suffixes(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndarra
         step = min(width, length - width)
         tied = tied[tied + step < len(data)]
         key = rank[tied] * (len(data) + 1) + rank[tied + step]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         tied, key = tied[order], key[order]
         fresh = np.concatenate(([True], key[1:] != key[:-1]))[: len(key)]
         old = rank[tied]
@@ -129,12 +129,12 @@ def compare(rows: list[tuple[int, int, bool, bytes]], length: int) -> list[tuple
     rank = tied_suffixes(data, valid, length)
     _, names = np.unique(np.array([r[0] for r in rows]), return_inverse=True)
     place = (names[owner].astype(np.int64) << 40) + np.array([r[1] for r in rows])[owner] + inner
-    order = np.lexsort((place, rank))
-    group = np.concatenate(([True], rank[order][1:] != rank[order][:-1]))
-    start = np.flatnonzero(group)
-    end = np.append(start[1:], len(order)) - 1
+    order = np.argsort(rank)
+    start = np.flatnonzero(np.concatenate(([True], rank[order][1:] != rank[order][:-1])))
+    ordered = place[order]
+    several = np.minimum.reduceat(ordered, start) != np.maximum.reduceat(ordered, start)
     repeated = np.empty(len(order), bool)
-    repeated[order] = np.repeat(place[order][start] != place[order][end], end - start + 1)
+    repeated[order] = np.repeat(several, np.diff(np.append(start, len(order))))
     out: list[tuple[int, int, int, int | None]] = []
     hits = np.flatnonzero(repeated)
     if len(hits):
@@ -153,7 +153,7 @@ def edge_repeats(touched: DataFrame, contexts: DataFrame, length: int) -> DataFr
     """(doc_id, start, end) of the repeats among contexts that share an anchor but differ."""
     kinds = contexts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     shards = max(1, -(-(kinds.agg(F.sum("kinds")).first()[0] or 0) // SHARD_CONTEXTS))
-    parts = F.ceil(F.col("kinds") / F.lit(SHARD_CONTEXTS))
+    parts = F.ceil(F.col("kinds") / F.lit(ANCHOR_CONTEXTS))
     dealt = (contexts.join(kinds, "anchor").withColumn("shard", F.pmod(F.xxhash64("anchor", F.pmod("context", parts)), F.lit(shards)))
              .groupBy("doc_id").agg(F.collect_list(F.struct("place", "shard", (parts > 1).alias("split"))).alias("wanted")))
     rows = touched.select("doc_id", F.col("text").cast("binary").alias("text")).join(dealt, "doc_id").select("doc_id", "text", F.explode("wanted").alias("w"))
