@@ -140,7 +140,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> Data
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    weighed = tokenised(sample, tokenizer).select("place", F.length("ids").alias("bytes")).orderBy("place").toArrow()
+    weighed = tokenised(sample, tokenizer).select("place", F.length("ids").alias("bytes")).toArrow().sort_by("place")
     reach = np.cumsum(weighed.column("bytes").to_numpy())
     cuts = distinct(weighed.column("place").to_numpy()[np.searchsorted(reach, reach[-1] * np.arange(1, partitions) / partitions)]) if len(reach) else np.empty(0, np.int64)
 
