@@ -9,8 +9,7 @@ corpus would cost far more than reading it, so suffix arrays are built only wher
 3. What is left are the edges of repeated passages, where contexts share an anchor but differ. One context of
    each kind is dealt to a shard by its anchor. The shard's suffix array, refined as Larsson and Sadakane do
    (only suffixes that still tie are sorted again, by the ranks of their next part), shows which strings recur.
-4. An anchor with very many contexts is dealt to several shards. Strings that are unique in their shard then
-   meet those of the others by hash.
+4. An anchor with very many contexts is dealt to several shards, whose strings then meet by hash.
 """
 
 from __future__ import annotations
@@ -114,8 +113,8 @@ def tied_suffixes(data: np.ndarray, valid: np.ndarray, length: int) -> np.ndarra
 def compare(rows: list[tuple[int, int, bool, bytes]], length: int) -> list[tuple[int, int, int, int | None]]:
     """Repeats among the contexts (document, start, whether other shards have more of its anchor, bytes) of one shard.
 
-    Gives (document, start, end, None) for each repeated stretch, and (document, start, end, hash) for each string
-    that is unique here but may recur in another shard.
+    Gives (document, start, end, None) for each repeated stretch, and (document, start, end, hash) for one occurrence
+    of each string that may recur in another shard.
     """
     sizes = np.array([len(r[3]) for r in rows])
     first = np.cumsum(sizes) - sizes
@@ -142,7 +141,7 @@ def compare(rows: list[tuple[int, int, bool, bytes]], length: int) -> list[tuple
         for a, b in zip(hits[np.append(0, breaks)].tolist(), hits[np.append(breaks, len(hits)) - 1].tolist(), strict=True):
             name, begin = rows[owner[a]][:2]
             out.append((name, begin + int(inner[a]), begin + int(inner[b]) + length, None))
-    single = np.flatnonzero(~repeated & np.array([r[2] for r in rows])[owner])
+    single = order[start[np.maximum.reduceat(np.array([r[2] for r in rows])[owner][order], start)]]
     for i, h in zip(single.tolist(), span_hashes(data, valid[single], valid[single] + length).view(np.int64).tolist(), strict=True):
         name, begin = rows[owner[i]][:2]
         out.append((name, begin + int(inner[i]), begin + int(inner[i]) + length, h))
