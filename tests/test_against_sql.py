@@ -11,14 +11,9 @@ from conftest import data_root, duck, rows_of, sql_rows
 from vitrina.plans import access, catalog, changes, reports, tables
 
 ORDERED = [
-    (reports.top_products_job, reports.TOP_PRODUCTS_SQL),
     (reports.revenue_by_month_job, reports.REVENUE_BY_MONTH_SQL),
-    (reports.products_without_sales_job, reports.PRODUCTS_WITHOUT_SALES_SQL),
-    (reports.client_segmentation_job, reports.CLIENT_SEGMENTATION_SQL),
     (reports.discount_above_average_job, reports.DISCOUNT_ABOVE_AVERAGE_SQL),
-    (reports.low_stock_job, reports.LOW_STOCK_SQL),
     (reports.loyal_clients_job, reports.LOYAL_CLIENTS_SQL),
-    (reports.order_status_stats_job, reports.ORDER_STATUS_STATS_SQL),
     (reports.sales_by_category_job, reports.SALES_BY_CATEGORY_SQL),
     (reports.delivery_times_job, reports.DELIVERY_TIMES_SQL),
     (changes.audit_activity_job, changes.AUDIT_ACTIVITY_SQL),

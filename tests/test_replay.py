@@ -1,5 +1,7 @@
 """The Spark replay agrees with a plain batch-by-batch replay, and resumes after a stop."""
 
+from decimal import Decimal
+
 import pytest
 
 import brute_replay
@@ -13,6 +15,8 @@ from vitrina.sources.tables import load_shop
 def _brute(shop):
     products = [r.asDict() for r in shop.products.collect()]
     feed = [r.asDict() for r in shop.product_changes.collect()]
+    for row in feed:
+        row["price"] = None if row["price"] is None else Decimal(repr(row["price"]))
     return brute_replay.replay(products, feed)
 
 
@@ -56,6 +60,8 @@ def test_audit_log_applies_each_kind_against_the_catalog(spark, data):
     shop = load_shop(spark, data_root(data))
     products = [r.asDict() for r in shop.products.collect()]
     feed = [r.asDict() for r in shop.product_changes.collect()]
+    for row in feed:
+        row["price"] = None if row["price"] is None else Decimal(repr(row["price"]))
     want = []
     for kind in ("insert", "update", "delete"):
         part = [dict(r, batch_id=1) for r in feed if r["change_type"] == kind]

@@ -64,8 +64,14 @@ def resolve_attempts(attempts: DataFrame, users: DataFrame, roles: DataFrame) ->
     need a byte-equal login and password of a user with a known role.  The
     input is not deduplicated here.
     """
-    matched = attempts.join(credentials(users, roles), ["login", "password"], "left")
     guest = F.coalesce(F.col("as_guest"), F.lit(False))
+    # Guests and attempts without a login match no user.  A key of their own
+    # spreads them over the join instead of gathering them under NULL.
+    own = F.concat(F.lit("\0"), F.col("attempt_id").cast("string"))
+    key = F.when(guest | F.col("login").isNull() | F.col("password").isNull(), own)
+    known = credentials(users, roles).withColumnRenamed("login", "known_login")
+    matched = attempts.withColumn("known_login", F.coalesce(key, F.col("login"))) \
+        .join(known, ["known_login", "password"], "left")
     found = F.col("session").isNotNull()
     return matched.select(
         "attempt_id", "attempt_time",

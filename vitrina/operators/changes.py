@@ -25,7 +25,9 @@ Spark job per batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
@@ -34,7 +36,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import seconds_text
 from ..functions.money import price_text, value_text
 from ..session import shared_root
-from ..sources.schemas import PRODUCT_COLUMNS, PRODUCT_VALUE_COLUMNS
+from ..sources.schemas import MONEY, PRODUCT_COLUMNS, PRODUCT_VALUE_COLUMNS
 from .access import permission_columns
 from .sequence import DEFAULT_BUCKET_WIDTH, last_before
 
@@ -69,20 +71,28 @@ AUDIT_COLUMNS = ["log_id", "action", "product_article", "product_name", "user_na
 
 
 def distinct_requests(changes: DataFrame) -> DataFrame:
-    """One row per seq; rows with equal seq are identical copies."""
-    return changes.dropDuplicates(["seq"])
+    """One row per seq; rows with equal seq are identical copies.
+
+    The form's price rules hold for the price as requested, so they are
+    checked (``price_rule``) before it is rounded to the catalog's two decimals.
+    """
+    price = F.col("price")
+    rule = (F.when(price.isNull(), "missing_price")
+            .when(~price.between(0, PRICE_MAX), "price_range"))
+    return (changes.dropDuplicates(["seq"])
+            .withColumns({"price_rule": rule, "price": price.try_cast(MONEY)}))
 
 
 def reject_reason() -> Column:
     """The first form rule an add or edit request breaks, or NULL."""
-    price, discount = F.col("price"), F.col("discount")
+    price, discount = F.col("price_rule"), F.col("discount")
     stock, warranty = F.col("quantity_in_stock"), F.col("warranty_months")
     return (
         F.when(F.col("article").isNull(), "missing_article")
         .when(F.col("product_name").isNull(), "missing_name")
-        .when(price.isNull(), "missing_price")
+        .when(price == "missing_price", price)
         .when(stock.isNull(), "missing_stock")
-        .when(~price.between(0, PRICE_MAX), "price_range")
+        .when(price == "price_range", price)
         .when(discount.isNotNull() & ~discount.between(0, DISCOUNT_MAX), "discount_range")
         .when(~stock.between(0, STOCK_MAX), "stock_range")
         .when(warranty.isNotNull() & ~warranty.between(0, WARRANTY_MAX), "warranty_range")
@@ -113,10 +123,20 @@ class Replay:
     """
 
     snapshot: DataFrame | None  # the final catalog, product columns
-    requests: DataFrame      # every distinct request with ``reason`` (NULL when applied)
-    edits: DataFrame         # applied edits: seq, article, old and new values, details
+    outcomes: Callable[[], DataFrame]
+    applied_edits: Callable[[DataFrame], DataFrame]
     base_log_id: Column      # the largest existing log id (a scalar subquery)
-    cached: tuple = ()       # the checkpointed intermediates the outputs read
+    cached: list[DataFrame]  # the checkpointed intermediates the outputs read
+
+    @cached_property
+    def requests(self) -> DataFrame:
+        """Every distinct request with ``reason`` (NULL when applied), built on first use."""
+        return self.outcomes()
+
+    @cached_property
+    def edits(self) -> DataFrame:
+        """Applied edits: seq, article, old and new values, details, built on first use."""
+        return self.applied_edits(self.requests)
 
     def release(self) -> None:
         """Drop any copies of the intermediates still held in memory."""
@@ -275,32 +295,34 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
         .select(PRODUCT_COLUMNS).unionByName(touched.select(PRODUCT_COLUMNS)))
 
     # Each request's outcome, from its operation's state before the batch.
-    state = ops.select(*keys, "pos", "present_before", "op_seq", "values_before")
-    requests = requests.join(state, [*keys, "pos"], "left")
-    present = F.coalesce(F.col("present_before"), F.lit(False))
-    reason = (
-        F.when(~F.col("allowed"), "not_allowed")
-        .when(F.col("pos").isNull(), "unknown_change_type")
-        .when(F.col("check").isNotNull(), F.col("check"))
-        .when((kind == INSERT) & (present | (F.col("seq") != F.col("op_seq"))), "article_exists")
-        .when(kind.isin(UPDATE, DELETE) & ~present, "unknown_article")
-    )
-    requests = keep(requests.withColumn("reason", reason))
+    def outcomes() -> DataFrame:
+        state = ops.select(*keys, "pos", "present_before", "op_seq", "values_before")
+        judged = requests.join(state, [*keys, "pos"], "left")
+        present = F.coalesce(F.col("present_before"), F.lit(False))
+        reason = (
+            F.when(~F.col("allowed"), "not_allowed")
+            .when(F.col("pos").isNull(), "unknown_change_type")
+            .when(F.col("check").isNotNull(), F.col("check"))
+            .when((kind == INSERT) & (present | (F.col("seq") != F.col("op_seq"))), "article_exists")
+            .when(kind.isin(UPDATE, DELETE) & ~present, "unknown_article")
+        )
+        return keep(judged.withColumn("reason", reason))
 
     # Applied edits in seq order within their batch: the first one's old
     # values are the catalog's before the batch, later ones follow the
     # previous edit.
-    edits = requests.where(F.col("reason").isNull() & (kind == UPDATE))
-    edits = keep(last_before(edits, [*keys, "pos"], "seq", F.col("new"), "edit_prev",
-                             bucket_width))
-    edits = edits.withColumn("old", F.coalesce(F.col("edit_prev"), F.col("values_before")))
-    edits = edits.withColumn("details", details_text("old", "new")).select(
-        "seq", "batch_id", "article", "old", "new", "details", "user_name", "action_time")
+    def applied_edits(judged: DataFrame) -> DataFrame:
+        edits = judged.where(F.col("reason").isNull() & (kind == UPDATE))
+        edits = keep(last_before(edits, [*keys, "pos"], "seq", F.col("new"), "edit_prev",
+                                 bucket_width))
+        edits = edits.withColumn("old", F.coalesce(F.col("edit_prev"), F.col("values_before")))
+        return edits.withColumn("details", details_text("old", "new")).select(
+            "seq", "batch_id", "article", "old", "new", "details", "user_name", "action_time")
 
     base = (product_logs.select(F.max("log_id")).scalar() if product_logs is not None
             else F.lit(0).cast("bigint"))
-    return Replay(snapshot=snapshot, requests=requests, edits=edits, base_log_id=base,
-                  cached=tuple(kept))
+    return Replay(snapshot=snapshot, outcomes=outcomes, applied_edits=applied_edits,
+                  base_log_id=base, cached=kept)
 
 
 def single_batch(changes: DataFrame, change_type: str) -> DataFrame:
@@ -309,22 +331,36 @@ def single_batch(changes: DataFrame, change_type: str) -> DataFrame:
             .withColumn("batch_id", F.lit(1).cast("bigint")))
 
 
-def _restore_batch(frame: DataFrame, changes: DataFrame) -> DataFrame:
-    """Put the feed's own batch ids back on rows keyed by seq."""
-    ids = distinct_requests(changes).select("seq", F.col("batch_id").alias("_feed_batch"))
-    return (frame.join(ids, "seq", "left")
-            .withColumn("batch_id", F.col("_feed_batch")).drop("_feed_batch"))
+def _judged(changes: DataFrame, change_type: str) -> DataFrame:
+    """The distinct requests of one kind, with the reason to refuse them whatever the catalog holds."""
+    requests = distinct_requests(changes.where(F.col("change_type") == change_type))
+    allowed = permission_columns(F.col("role"))["can_edit"]
+    return requests.withColumn("reason", F.when(~allowed, "not_allowed").otherwise(reject_reason()))
 
 
 def insert_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All insert requests as one batch: ``(new catalog, rejected requests)``."""
-    result = replay(products, single_batch(changes, INSERT))
-    return result.snapshot, _restore_batch(result.rejected, changes).select(REJECT_COLUMNS)
+    """All insert requests as one batch: ``(new catalog, rejected requests)``.
+
+    The lowest seq per article wins, and only where the catalog lacks the article.
+    """
+    requests = _judged(changes, INSERT)
+    first = (requests.where(F.col("reason").isNull()).groupBy("article")
+             .agg(F.min_by(F.struct("seq", _values().alias("new")), F.col("seq")).alias("first")))
+    added = first.join(products.select("article"), "article", "left_anti")
+    rows = added.select("article", "first.new.*").select(PRODUCT_COLUMNS)
+    done = added.select("first.seq", F.lit(True).alias("added"))
+    rejected = requests.join(done, "seq", "left").where(F.col("added").isNull()).withColumn(
+        "reason", F.coalesce(F.col("reason"), F.lit("article_exists")))
+    return products.select(PRODUCT_COLUMNS).unionByName(rows), rejected.select(REJECT_COLUMNS)
 
 
 def update_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     """All edit requests as one batch; the highest seq per article wins."""
-    return replay(products, single_batch(changes, UPDATE)).snapshot
+    last = (_judged(changes, UPDATE).where(F.col("reason").isNull()).groupBy("article")
+            .agg(F.max_by(_values(), F.col("seq")).alias("new")))
+    values = F.coalesce(F.col("new"), _values())
+    return (products.join(last, "article", "left").select("article", values.alias("v"))
+            .select("article", "v.*").select(PRODUCT_COLUMNS))
 
 
 def delete_products(products: DataFrame, changes: DataFrame) -> DataFrame:

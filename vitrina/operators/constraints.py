@@ -64,7 +64,7 @@ def _value_counts(frame: DataFrame, column: str) -> DataFrame:
 
 def _key_check(frame: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     counts = _value_counts(frame, column)
-    repeats = F.sum(F.when(F.col("value").isNotNull(), F.col("n") - 1))
+    repeats = F.coalesce(F.sum(F.when(F.col("value").isNotNull(), F.col("n") - 1)), F.lit(0))
     if rule == "primary_key":
         repeats = repeats + F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0))
     return counts.agg(*_row(table, rule, column, repeats))

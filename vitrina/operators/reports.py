@@ -203,9 +203,10 @@ def low_stock(shop: Shop, as_of: dt.date = dt.date(2024, 12, 31), threshold: int
     """
     since = as_of - dt.timedelta(days=days)
     recent_orders = shop.shop_orders.where(F.col("order_date") >= F.lit(since)).select("order_id")
-    recent = (shop.order_items.join(recent_orders, "order_id")
-              .groupBy("article").agg(F.sum("quantity").alias("recent_units")))
     low = shop.products.where(F.col("quantity_in_stock") < threshold)
+    lines = shop.order_items.join(low.select("article"), "article", "left_semi")
+    recent = (lines.join(recent_orders, "order_id")
+              .groupBy("article").agg(F.sum("quantity").alias("recent_units")))
     return (
         low.join(shop.categories, "category_id", "left")
         .join(shop.suppliers, "supplier_id", "left")

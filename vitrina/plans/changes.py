@@ -7,7 +7,6 @@ shared work root and returns what it wrote, read back.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes, reports
-from ..session import new_run_folder, table_exists
+from ..session import new_run_folder, table_exists, write_once
 from ..sources.schemas import AUDIT_ENTRY, TYPED
 from ..sources.tables import Shop, load_shop
 from .reports import LOW_STOCK_AS_OF
@@ -112,26 +111,24 @@ def replay_in_epochs(spark: SparkSession, shop: Shop, folder: str,
     current, audits, rejects = shop.products, [], []
     for epoch in range(epochs):
         epoch_dir = f"{folder}/epoch-{epoch:06d}"
-        commit = f"{epoch_dir}/_commit"
-        if not table_exists(spark, commit):
-            if max_epochs is not None and epoch >= max_epochs:
-                return None
-            attempt = f"{epoch_dir}/attempt-{uuid.uuid4().hex[:12]}"
-            first = lo + epoch * width
-            part = feed.where(F.col("batch_id").between(first, first + width - 1))
+        if max_epochs is not None and epoch >= max_epochs \
+                and not table_exists(spark, f"{epoch_dir}/_commit"):
+            return None
+        first = lo + epoch * width
+        part = feed.where(F.col("batch_id").between(first, first + width - 1))
+
+        def apply(attempt: str, current: DataFrame = current, part: DataFrame = part) -> None:
             result = changes.replay(current, part, shop.product_logs)
             result.snapshot.write.parquet(f"{attempt}/products")
             result.audit_entries().write.parquet(f"{attempt}/audit")
             result.rejected.write.parquet(f"{attempt}/rejected")
             result.release()
-            spark.createDataFrame([(attempt,)], "attempt string").write.parquet(commit)
-        attempt = spark.read.parquet(commit).first()["attempt"]
+
+        attempt = write_once(epoch_dir, spark, apply)
         current = spark.read.schema(TYPED["products"]).parquet(f"{attempt}/products")
         audits.append(f"{attempt}/audit")
         rejects.append(f"{attempt}/rejected")
-    snapshot = f"{folder}/final-products"
-    if not table_exists(spark, snapshot):
-        current.write.parquet(snapshot)
+    snapshot = write_once(f"{folder}/final-products", spark, current.write.parquet)
     return ReplayOutput(snapshot=snapshot, audit=audits, rejected=rejects)
 
 
@@ -153,15 +150,12 @@ def apply_change_batches_job(spark: SparkSession, root: str,
     shop = load_shop(spark, root)
     folder = folder or new_run_folder(spark, "replay")
     out = replay_in_epochs(spark, shop, folder, batches_per_epoch)
-    if not table_exists(spark, f"{folder}/product_logs"):
-        raw_logs = spark.read.schema(AUDIT_ENTRY).parquet(
-            f"{root.rstrip('/')}/product_logs.parquet")
-        new_entries = [spark.read.parquet(p) for p in out.audit]
-        reduce(DataFrame.unionByName, [raw_logs, *new_entries]) \
-            .write.parquet(f"{folder}/product_logs")
-    if out.rejected and not table_exists(spark, f"{folder}/rejected"):
-        reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in out.rejected]) \
-            .write.parquet(f"{folder}/rejected")
+    raw_logs = spark.read.schema(AUDIT_ENTRY).parquet(f"{root.rstrip('/')}/product_logs.parquet")
+    logs = reduce(DataFrame.unionByName, [raw_logs, *(spark.read.parquet(p) for p in out.audit)])
+    write_once(f"{folder}/product_logs", spark, logs.write.parquet)
+    if out.rejected:
+        rejected = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in out.rejected])
+        write_once(f"{folder}/rejected", spark, rejected.write.parquet)
     return spark.read.schema(TYPED["products"]).parquet(out.snapshot)
 
 

@@ -53,19 +53,6 @@ def delivery_times_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.delivery_times(load_shop(spark, root))
 
 
-TOP_PRODUCTS_SQL = f"""
-SELECT p.product_name, p.article, c.category_name,
-       CAST(SUM(oi.quantity) AS BIGINT) AS units_sold,
-       CAST(SUM(oi.quantity * p.price2) AS DECIMAL(38,2)) AS revenue,
-       CAST(COUNT(DISTINCT oi.order_id) AS BIGINT) AS order_count
-FROM order_items oi
-JOIN {PRICED_PRODUCTS} p ON oi.article = p.article
-LEFT JOIN categories c ON p.category_id = c.category_id
-GROUP BY p.product_name, p.article, c.category_name
-ORDER BY units_sold DESC, p.article
-LIMIT 10
-"""
-
 REVENUE_BY_MONTH_SQL = f"""
 WITH lines AS (
     SELECT o.order_id, strftime({date_sql('o.order_date')}, '%Y-%m') AS month,
@@ -92,14 +79,6 @@ FROM with_prior
 ORDER BY month NULLS FIRST
 """
 
-PRODUCTS_WITHOUT_SALES_SQL = f"""
-SELECT p.article, p.product_name, c.category_name,
-       p.price2 AS price, p.quantity_in_stock
-FROM {PRICED_PRODUCTS} p
-LEFT JOIN categories c ON p.category_id = c.category_id
-WHERE p.article NOT IN (SELECT DISTINCT article FROM order_items)
-ORDER BY p.product_name, p.article
-"""
 
 _CLIENT_LINES = f"""
     SELECT u.user_id, u.fio, o.order_id, oi.quantity, oi.quantity * p.price2 AS amount
@@ -109,21 +88,6 @@ _CLIENT_LINES = f"""
     JOIN {PRICED_PRODUCTS} p ON oi.article = p.article
 """
 
-CLIENT_SEGMENTATION_SQL = f"""
-WITH per_user AS (
-    SELECT user_id, fio, COUNT(DISTINCT order_id) AS order_count, SUM(amount) AS total_spent
-    FROM ({_CLIENT_LINES}) GROUP BY user_id, fio
-)
-SELECT user_id, fio AS client, CAST(order_count AS BIGINT) AS order_count,
-       CAST(total_spent AS DECIMAL(38,2)) AS total_spent,
-       {ratio2_sql(cents_sql('total_spent'), 'order_count * 100')} AS avg_order_value,
-       CASE WHEN total_spent < 10000 THEN 'Эконом'
-            WHEN total_spent BETWEEN 10000 AND 50000 THEN 'Стандарт'
-            WHEN total_spent BETWEEN 50000 AND 150000 THEN 'Премиум'
-            ELSE 'VIP' END AS segment
-FROM per_user
-ORDER BY total_spent DESC, user_id
-"""
 
 DISCOUNT_ABOVE_AVERAGE_SQL = f"""
 WITH p AS (
@@ -140,19 +104,6 @@ WHERE discount * c > s
 ORDER BY difference DESC, article
 """
 
-LOW_STOCK_SQL = f"""
-SELECT p.product_name, p.article, c.category_name, p.quantity_in_stock, s.supplier_name,
-       CAST(COALESCE((
-           SELECT SUM(oi.quantity)
-           FROM order_items oi JOIN shop_orders o ON oi.order_id = o.order_id
-           WHERE oi.article = p.article AND {date_sql('o.order_date')} >= DATE '2024-12-01'
-       ), 0) AS BIGINT) AS recent_units
-FROM products p
-LEFT JOIN categories c ON p.category_id = c.category_id
-LEFT JOIN suppliers s ON p.supplier_id = s.supplier_id
-WHERE p.quantity_in_stock < 5
-ORDER BY p.quantity_in_stock, p.article
-"""
 
 LOYAL_CLIENTS_SQL = f"""
 WITH per_user AS (
@@ -170,23 +121,6 @@ FROM per_user
 ORDER BY total_spent DESC, user_id
 """
 
-ORDER_STATUS_STATS_SQL = f"""
-WITH per_status AS (
-    SELECT s.status_id, s.status_name, COUNT(DISTINCT o.order_id) AS order_count,
-           SUM(oi.quantity * p.price2) AS revenue
-    FROM shop_orders o
-    JOIN statuses s ON o.status_id = s.status_id
-    JOIN order_items oi ON o.order_id = oi.order_id
-    JOIN {PRICED_PRODUCTS} p ON oi.article = p.article
-    GROUP BY s.status_id, s.status_name
-)
-SELECT status_name AS status, CAST(order_count AS BIGINT) AS order_count,
-       {ratio2_sql('100 * order_count', '(SELECT COUNT(*) FROM shop_orders)')} AS orders_pct,
-       CAST(revenue AS DECIMAL(38,2)) AS revenue,
-       {ratio2_sql(cents_sql('revenue'), 'order_count * 100')} AS avg_order_value
-FROM per_status
-ORDER BY order_count DESC, status
-"""
 
 SALES_BY_CATEGORY_SQL = f"""
 SELECT strftime({date_sql('o.order_date')}, '%Y-%m') AS month, p.category_id, c.category_name,

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import constraints, reports
@@ -61,12 +60,11 @@ def export_all_reports(spark: SparkSession, shop, folder: str, now: datetime) ->
     shop.share("order_totals", totals)
     counts = []
     for name, report in console_reports(shop).items():
-        path = export_csv(report, folder, name, now)
-        counts.append(read_export(spark, path, report.columns)
-                      .agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("report_name"), "row_count"))
+        written = Observation()
+        export_csv(report.observe(written, F.count(F.lit(1)).alias("rows")), folder, name, now)
+        counts.append((name, written.get["rows"]))
     totals.unpersist()
-    return reduce(DataFrame.unionByName, counts)
+    return spark.createDataFrame(counts, "report_name string, row_count bigint")
 
 
 def console_reports_export_job(spark: SparkSession, root: str,

@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Settings every vitrina job relies on.  AQE re-plans joins from runtime sizes
@@ -62,6 +62,8 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrina-"))
         root = context.getCheckpointDir()
     return root.rstrip("/")
@@ -73,14 +75,27 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Parquet table has been committed at ``path``.
+    """Whether the write of a table to ``path`` has finished.
 
-    A missing folder and a folder without data files both count as absent.
+    Spark leaves a ``_SUCCESS`` file when it commits a write.  Data files
+    without it come from a write that was stopped half-way.
     """
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException as err:
-        if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return False
-        raise
-    return True
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marker = hadoop.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def write_once(folder: str, spark: SparkSession, build: Callable[[str], None]) -> str:
+    """The finished result under ``folder``; built now unless an earlier run has done so.
+
+    ``build`` writes to the new attempt folder it is given.  A commit record
+    then names the attempt, so what a stopped run left behind, of the result
+    or of the record, is neither read nor in the way.
+    """
+    record = f"{folder}/_commit"
+    if not table_exists(spark, record):
+        attempt = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+        build(attempt)
+        spark.createDataFrame([(attempt,)], "attempt string").coalesce(1) \
+            .write.mode("append").parquet(record)
+    return spark.read.schema("attempt string").parquet(record).agg({"attempt": "min"}).first()[0]

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -46,8 +46,19 @@ def export_name(name: str, now: datetime) -> str:
 
 
 def as_text(report: DataFrame) -> DataFrame:
-    """Every column of ``report`` cast to text, names and order kept."""
-    return report.select([F.col(c).cast("string").alias(c) for c in report.columns])
+    """Every column of ``report`` cast to text, names and order kept.
+
+    Spark writes a double of ten million or more with an exponent; such an
+    amount is written plainly, with two decimals.
+    """
+    def text(name: str, kind: str) -> Column:
+        value = F.col(name)
+        if kind != "double":
+            return value.cast("string")
+        return F.when(F.abs(value) >= 1e7, value.try_cast("decimal(38,2)").cast("string")) \
+            .otherwise(value.cast("string"))
+
+    return report.select([text(c, kind).alias(c) for c, kind in report.dtypes])
 
 
 def export_csv(report: DataFrame, root: str, name: str, now: datetime,

@@ -16,8 +16,14 @@ MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(38, 2)
 
 
+# A file without a discount column holds products without a discount.  Spark
+# fills the default per file, so stored discounts, NULL included, stay.
+_DEFAULTS = {"discount": {"EXISTS_DEFAULT": "0", "CURRENT_DEFAULT": "0"}}
+
+
 def _schema(*cols: tuple[str, object]) -> StructType:
-    return StructType([StructField(name, dtype, True) for name, dtype in cols])
+    return StructType([StructField(name, dtype, True, _DEFAULTS.get(name))
+                       for name, dtype in cols])
 
 
 PRODUCT_COLUMNS = [
@@ -88,7 +94,7 @@ TYPED["product_logs"] = _schema(("log_id", LongType()), ("action", StringType())
                                 ("action_time", TimestampNTZType()))
 TYPED["product_changes"] = _schema(("seq", LongType()), ("batch_id", LongType()),
                                    ("change_type", StringType()),
-                                   *_product_fields(MONEY),
+                                   *_product_fields(DoubleType()),
                                    ("user_name", StringType()), ("role", StringType()),
                                    ("action_time", TimestampNTZType()))
 

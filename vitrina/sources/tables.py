@@ -81,16 +81,11 @@ def table_path(root: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One table as stored, with its fixed raw schema."""
-    frame = spark.read.schema(RAW[name]).parquet(table_path(root, name))
-    if name in ("products", "product_changes"):
-        stored = set(spark.read.parquet(table_path(root, name)).columns)
-        if "discount" not in stored:
-            frame = frame.withColumn("discount", F.lit(0).cast("bigint"))
-    return frame
+    return spark.read.schema(RAW[name]).parquet(table_path(root, name))
 
 
 def _typed_columns(name: str) -> dict[str, Column]:
-    if name in ("products", "product_changes"):
+    if name == "products":
         return {"price": F.col("price").try_cast(MONEY)}
     if name == "shop_orders":
         return {"order_date": date_prefix(F.col("order_date")),

@@ -90,7 +90,7 @@ class CatalogStream:
         attempts = [c["attempt"] for c in commits]
         attempt = f"{self.state_dir}/epochs/epoch-{epoch:09d}/attempt-{uuid.uuid4().hex[:12]}"
         seen = self._union(attempts, "requests", TYPED["product_changes"])
-        incoming = changes.distinct_requests(typed(batch, "product_changes"))
+        incoming = typed(batch, "product_changes").dropDuplicates(["seq"])
         if seen is not None:
             incoming = incoming.join(seen.select("seq"), "seq", "left_anti")
         incoming.write.parquet(f"{attempt}/requests")
