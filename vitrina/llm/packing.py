@@ -6,11 +6,12 @@ ranges of the curve, sorted along it, and laid end to end; a sequence is full wh
 fit, so only the last one of a range is short. It is cut into powers of two, which need no padding.
 
 Tokenising is most of the work. The tokenizer drops white space and never joins across it, so a text's
-tokens are those of its words, and each task tokenises a word only once.
+tokens are those of its words, and each Python process tokenises a word only once, also over several tasks.
 """
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -83,6 +84,12 @@ class WordTokenizer:
         self.keys, self.starts, self.counts = keys[order], places[order], counts[order]
 
 
+@functools.lru_cache(1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The process's tokenizer, with the words it has learned; Spark runs many tasks in one Python process."""
+    return WordTokenizer(path)
+
+
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
     """Position along the Hilbert curve of points with one column of ``bits``-bit coordinates per dimension.
 
@@ -113,7 +120,7 @@ def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
 def tokenised(docs: DataFrame, tokenizer: str) -> DataFrame:
     """(doc_id, place, ids) per row: where on the curve it lies, with ties spread by id, and its 16-bit token ids."""
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         vectors = np.random.default_rng(1).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
         for block in blocks(batches):
             ids, first = words.encode(block.column("text"))
