@@ -16,6 +16,7 @@ ORDERED = [
     (reports.loyal_clients_job, reports.LOYAL_CLIENTS_SQL),
     (reports.sales_by_category_job, reports.SALES_BY_CATEGORY_SQL),
     (reports.delivery_times_job, reports.DELIVERY_TIMES_SQL),
+    (reports.client_retention_job, reports.CLIENT_RETENTION_SQL),
     (changes.audit_activity_job, changes.AUDIT_ACTIVITY_SQL),
 ]
 
@@ -31,6 +32,8 @@ UNORDERED = [
     (access.resolve_logins_job, access.RESOLVE_LOGINS_SQL),
     (access.user_permissions_job, access.USER_PERMISSIONS_SQL),
     (access.login_sessions_job, access.LOGIN_SESSIONS_SQL),
+    (access.failed_logins_job, access.FAILED_LOGINS_SQL),
+    (changes.double_entry_pairs_job, changes.DOUBLE_ENTRY_PAIRS_SQL),
     (changes.validate_changes_job, changes.VALIDATE_CHANGES_SQL),
     (changes.insert_products_job, changes.INSERT_PRODUCTS_SQL),
     (changes.update_products_job, changes.UPDATE_PRODUCTS_SQL),

@@ -28,6 +28,7 @@ JOBS = {
     "loyal_clients": reports.loyal_clients_job,
     "order_status_stats": reports.order_status_stats_job,
     "sales_by_category": reports.sales_by_category_job,
+    "client_retention": reports.client_retention_job,
     "delivery_times": reports.delivery_times_job,
     "product_catalog": catalog.product_catalog_job,
     "catalog_by_manufacturer": catalog.catalog_by_manufacturer_job,
@@ -39,6 +40,7 @@ JOBS = {
     "resolve_logins": access.resolve_logins_job,
     "user_permissions": access.user_permissions_job,
     "login_sessions": access.login_sessions_job,
+    "failed_logins": access.failed_logins_job,
     "validate_changes": changes.validate_changes_job,
     "insert_products": changes.insert_products_job,
     "update_products": changes.update_products_job,
@@ -47,6 +49,7 @@ JOBS = {
     "append_audit_log": changes.append_audit_log_job,
     "audit_log_double_entry": changes.audit_log_double_entry_job,
     "audit_history": changes.audit_history_job,
+    "double_entry_pairs": changes.double_entry_pairs_job,
     "audit_activity": changes.audit_activity_job,
     "apply_change_batches": changes.apply_change_batches_job,
     "rejected_changes": changes.rejected_changes_job,

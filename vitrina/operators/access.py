@@ -6,9 +6,11 @@ passwords are compared as opaque stored values and never appear in outputs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sequence import in_ranges
+
 ADMIN = "Администратор"
 MANAGER = "Менеджер"
 GUEST = "Гость"
@@ -57,12 +59,13 @@ def credentials(users: DataFrame, roles: DataFrame) -> DataFrame:
                  F.col("user_id")).alias("session"))
 
 
-def resolve_attempts(attempts: DataFrame, users: DataFrame, roles: DataFrame) -> DataFrame:
+def resolve_attempts(attempts: DataFrame, users: DataFrame, roles: DataFrame,
+                     *more: str) -> DataFrame:
     """Resolve each attempt row: ``attempt_id, attempt_time, accepted, role_name, user_name``.
 
     Guests are accepted as 'Гость' whatever login and password hold; others
     need a byte-equal login and password of a user with a known role.  The
-    input is not deduplicated here.
+    input is not deduplicated here.  Columns named in ``more`` are kept too.
     """
     guest = F.coalesce(F.col("as_guest"), F.lit(False))
     # Guests and attempts without a login match no user.  A key of their own
@@ -74,7 +77,7 @@ def resolve_attempts(attempts: DataFrame, users: DataFrame, roles: DataFrame) ->
         .join(known, ["known_login", "password"], "left")
     found = F.col("session").isNotNull()
     return matched.select(
-        "attempt_id", "attempt_time",
+        "attempt_id", "attempt_time", *more,
         (guest | found).alias("accepted"),
         F.when(guest, F.lit(GUEST)).when(found, F.col("session.role_name")).alias("role_name"),
         F.when(guest, F.lit(GUEST)).when(found, F.col("session.user_name")).alias("user_name"),
@@ -97,3 +100,38 @@ def login_sessions(attempts: DataFrame, users: DataFrame, roles: DataFrame) -> D
     resolved = resolve_attempts(distinct_attempts(attempts), users, roles)
     return (role_permissions(resolved.where(F.col("accepted")))
             .select("attempt_id", "attempt_time", "role_name", "user_name", *PERMISSION_FLAGS))
+
+
+def failed_logins(attempts: DataFrame, users: DataFrame, roles: DataFrame) -> DataFrame:
+    """Per login as typed: attempts, rejected ones, and the most rejections in a row.
+
+    Guests are left out; attempts without a login form one row.  Attempts are
+    sorted into ranges first, so a login under attack is counted by many tasks.
+    Each gives the rejections before its first accepted attempt, after its last
+    one and at most between; these few numbers are then joined up in order.
+    """
+    typed = distinct_attempts(attempts).where(~F.coalesce(F.col("as_guest"), F.lit(False)))
+    ranged = in_ranges(resolve_attempts(typed, users, roles, "login"),
+                       "login", "attempt_time", "attempt_id")
+    so_far = Window.partitionBy("range", "login").orderBy("attempt_time", "attempt_id") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    runs = (ranged.withColumn("openings", F.count_if("accepted").over(so_far))
+            .groupBy("range", "login", "openings")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("accepted")).alias("run")))
+    parts = runs.groupBy("range", "login").agg(
+        F.sum("n").alias("n"), F.sum("run").alias("rejected"), F.max("run").alias("most"),
+        F.coalesce(F.max(F.when(F.col("openings") == 0, F.col("run"))), F.lit(0)).alias("head"),
+        F.max_by("run", "openings").alias("tail"), (F.max("openings") == 0).alias("closed"))
+
+    def join_up(state: F.Column, part: F.Column) -> F.Column:
+        reached = state["run"] + part["head"]
+        return F.struct(F.when(part["closed"], reached).otherwise(part["tail"]).alias("run"),
+                        F.greatest(state["most"], reached, part["most"]).alias("most"))
+
+    zero = F.lit(0).cast("bigint")
+    ordered = F.array_sort(F.collect_list(F.struct("range", "head", "tail", "most", "closed")))
+    longest = F.aggregate("parts", F.struct(zero.alias("run"), zero.alias("most")), join_up)
+    return (parts.groupBy("login")
+            .agg(F.sum("n").alias("attempts"), F.sum("rejected").alias("rejected"),
+                 ordered.alias("parts"))
+            .select("login", "attempts", "rejected", longest["most"].alias("longest_run")))

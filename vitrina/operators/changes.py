@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import seconds_text
@@ -38,7 +38,7 @@ from ..functions.money import price_text, value_text
 from ..session import shared_root
 from ..sources.schemas import MONEY, PRODUCT_COLUMNS, PRODUCT_VALUE_COLUMNS
 from .access import permission_columns
-from .sequence import DEFAULT_BUCKET_WIDTH, last_before
+from .sequence import DEFAULT_BUCKET_WIDTH, in_ranges, last_before
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
@@ -413,3 +413,41 @@ def audit_activity(product_logs: DataFrame) -> DataFrame:
         .orderBy(F.col("month").asc_nulls_first(), F.col("user_name").asc_nulls_first(),
                  F.col("action").asc_nulls_first())
     )
+
+
+def double_entry_pairs(product_logs: DataFrame) -> DataFrame:
+    """Adds and edits logged twice in a row for an article: as the form's user, then the real one.
+
+    The log is sorted into ranges, so the history of an often edited article is
+    searched by many tasks.  Only the first and last entry of an article in each
+    range are then compared across ranges.
+    """
+    entry = F.struct("log_id", "user_name", "action", (F.col("details") == "").alias("bare"))
+    following = F.col("following")
+    paired = ((F.col("user_name") == FORM_USER) & (following["user_name"] != FORM_USER)
+              & following["bare"] & F.col("action").isin(ACTION_ADD, ACTION_EDIT)
+              & (following["action"] == F.col("action")))
+    ranged = in_ranges(product_logs.where(F.col("product_article").isNotNull()),
+                       "product_article", "log_id")
+    near = Window.partitionBy("range", "product_article").orderBy("log_id")
+    far = Window.partitionBy("inner_range", "product_article").orderBy("log_id")
+    rows = ranged.withColumns({"following": F.lead(entry).over(near),
+                               "place": F.row_number().over(near)})
+    at_edge = (F.col("place") == 1) | following.isNull()
+    return (rows.withColumn("inner_range", F.when(at_edge, -1).otherwise(F.col("range")))
+            .where((F.col("inner_range") == -1) | paired)
+            .withColumn("following", F.coalesce(following, F.lead(entry).over(far)))
+            .where(paired)
+            .select(following["log_id"].alias("log_id"), F.col("log_id").alias("admin_log_id"),
+                    "action", "product_article", following["user_name"].alias("user_name"),
+                    "details"))
+
+
+def without_double_entries(product_logs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The log with one entry per pair: the real user's, with the details of the other."""
+    kept = product_logs.join(pairs.select(F.col("admin_log_id").alias("log_id")), "log_id",
+                             "left_anti")
+    found = pairs.select("log_id", F.struct("details").alias("first"))
+    details = F.when(F.col("first").isNotNull(), F.col("first.details")).otherwise(F.col("details"))
+    return (kept.join(found, "log_id", "left").withColumn("details", details)
+            .select(product_logs.columns))

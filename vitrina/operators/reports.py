@@ -329,3 +329,27 @@ def delivery_times(shop: Shop) -> DataFrame:
                 F.col("early_deliveries").cast("bigint").alias("early_deliveries"))
         .orderBy(F.col("point_id").asc_nulls_first())
     )
+
+
+def client_retention(shop: Shop) -> DataFrame:
+    """Per month of first order and months since: how many of its clients ordered then.
+
+    Only known clients and dated orders count.  Orders shrink to one row per
+    client and month before anything else, so a busy client weighs no more
+    than any other.
+    """
+    active = (shop.shop_orders.where(F.col("order_date").isNotNull())
+              .select("user_id", F.trunc("order_date", "month").alias("month")).distinct()
+              .join(shop.shop_users.select("user_id"), "user_id", "left_semi"))
+    first = F.min("month").over(Window.partitionBy("user_id"))
+    since = F.months_between("month", "first").cast("int")
+    size = F.max(F.when(F.col("months_since") == 0, F.col("clients")))
+    return (
+        active.withColumn("first", first)
+        .groupBy(month_text(F.col("first")).alias("cohort"), since.alias("months_since"))
+        .agg(F.count(F.lit(1)).alias("clients"))
+        .withColumn("cohort_size", size.over(Window.partitionBy("cohort")))
+        .select("cohort", "months_since", "cohort_size", "clients",
+                ratio2(F.col("clients") * 100, F.col("cohort_size")).alias("retention_pct"))
+        .orderBy("cohort", "months_since")
+    )

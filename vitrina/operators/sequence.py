@@ -25,6 +25,16 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET_WIDTH = 4096
 
 
+def in_ranges(frame: DataFrame, *order: str) -> DataFrame:
+    """``frame`` sorted into ascending ranges of ``order``, with each row's range in column ``range``.
+
+    A key with very many rows spans several ranges, so windows over the range
+    and the key stay small.  The bounds are sampled anew wherever the plan runs
+    this twice: derive everything that must agree from one use of the result.
+    """
+    return frame.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+
+
 def last_before(frame: DataFrame, keys: list[str], order: str, payload: Column,
                 out: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
     """``frame`` plus column ``out``: the payload of the nearest earlier row.

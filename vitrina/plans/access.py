@@ -23,6 +23,11 @@ def login_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return access.login_sessions(shop.login_attempts, shop.shop_users, shop.shop_roles)
 
 
+def failed_logins_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    return access.failed_logins(shop.login_attempts, shop.shop_users, shop.shop_roles)
+
+
 _FLAGS = """
        role_name IS NOT NULL AS can_browse,
        COALESCE(role_name IN ('Администратор', 'Менеджер'), false) AS can_search,
@@ -39,7 +44,7 @@ credentials AS (
     FROM shop_users u JOIN shop_roles r ON u.role_id = r.role_id
     GROUP BY u.login, u.password
 )
-SELECT a.attempt_id, a.attempt_time,
+SELECT a.attempt_id, a.attempt_time, a.login, a.as_guest,
        a.as_guest OR c.login IS NOT NULL AS accepted,
        CASE WHEN a.as_guest THEN 'Гость' ELSE c.role_name END AS role_name,
        CASE WHEN a.as_guest THEN 'Гость' ELSE c.user_name END AS user_name
@@ -58,3 +63,16 @@ LOGIN_SESSIONS_SQL = f"""
 SELECT attempt_id, attempt_time, role_name, user_name, {_FLAGS}
 FROM ({_RESOLVED}) WHERE accepted
 """
+
+FAILED_LOGINS_SQL = f"""
+WITH runs AS (
+    SELECT login, openings, COUNT(*) AS n, COUNT(*) FILTER (NOT accepted) AS run
+    FROM (SELECT login, accepted, COUNT(*) FILTER (accepted) OVER (
+              PARTITION BY login ORDER BY attempt_time, attempt_id) AS openings
+          FROM ({_RESOLVED}) WHERE NOT as_guest)
+    GROUP BY login, openings
+)
+SELECT login, CAST(SUM(n) AS BIGINT) AS attempts, CAST(SUM(run) AS BIGINT) AS rejected,
+       MAX(run) AS longest_run
+FROM runs GROUP BY login
+"""

@@ -79,6 +79,15 @@ def audit_history_job(spark: SparkSession, root: str) -> DataFrame:
     return changes.audit_history(raw_logs)
 
 
+def double_entry_pairs_job(spark: SparkSession, root: str) -> DataFrame:
+    """The pairs; the log without their first entries is written beside them."""
+    raw_logs = spark.read.schema(AUDIT_ENTRY).parquet(f"{root.rstrip('/')}/product_logs.parquet")
+    folder = new_run_folder(spark, "double-entries")
+    pairs = _write(changes.double_entry_pairs(raw_logs), f"{folder}/pairs")
+    _write(changes.without_double_entries(raw_logs, pairs), f"{folder}/product_logs")
+    return pairs
+
+
 def audit_activity_job(spark: SparkSession, root: str) -> DataFrame:
     return changes.audit_activity(load_shop(spark, root).product_logs)
 
@@ -295,3 +304,17 @@ FROM product_logs
 GROUP BY ALL
 ORDER BY month NULLS FIRST, user_name NULLS FIRST, action NULLS FIRST
 """
+
+DOUBLE_ENTRY_PAIRS_SQL = """
+WITH entries AS (
+    SELECT *, LEAD(log_id) OVER w AS next_id, LEAD(user_name) OVER w AS next_user,
+           LEAD(action) OVER w AS next_action, LEAD(details) OVER w AS next_details
+    FROM product_logs WHERE product_article IS NOT NULL
+    WINDOW w AS (PARTITION BY product_article ORDER BY log_id)
+)
+SELECT next_id AS log_id, log_id AS admin_log_id, action, product_article,
+       next_user AS user_name, details
+FROM entries
+WHERE user_name = 'admin' AND next_user <> 'admin' AND next_details = ''
+  AND action = next_action AND action IN ('Добавление', 'Изменение')
+"""

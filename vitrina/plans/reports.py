@@ -41,6 +41,10 @@ def loyal_clients_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.loyal_clients(load_shop(spark, root), more_than=3)
 
 
+def client_retention_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.client_retention(load_shop(spark, root))
+
+
 def order_status_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.order_status_stats(load_shop(spark, root))
 
@@ -147,3 +151,21 @@ SELECT point_id, CAST(COUNT(*) AS BIGINT) AS orders,
        CAST(COUNT(*) FILTER (WHERE days < 0) AS BIGINT) AS early_deliveries
 FROM dated GROUP BY point_id ORDER BY point_id NULLS FIRST
 """
+
+CLIENT_RETENTION_SQL = f"""
+WITH active AS (
+    SELECT user_id, {date_sql('order_date')} AS day FROM shop_orders
+    WHERE user_id IN (SELECT user_id FROM shop_users) AND {date_sql('order_date')} IS NOT NULL
+),
+won AS (SELECT user_id, MIN(day) AS first FROM active GROUP BY user_id),
+sizes AS (SELECT strftime(first, '%Y-%m') AS cohort, COUNT(*) AS cohort_size FROM won GROUP BY 1),
+months AS (
+    SELECT strftime(first, '%Y-%m') AS cohort,
+           CAST(date_diff('month', first, day) AS INTEGER) AS months_since,
+           COUNT(DISTINCT user_id) AS clients
+    FROM active JOIN won USING (user_id) GROUP BY 1, 2
+)
+SELECT cohort, months_since, cohort_size, clients,
+       {ratio2_sql('clients * 100', 'cohort_size')} AS retention_pct
+FROM months JOIN sizes USING (cohort) ORDER BY cohort, months_since
+"""
