@@ -2,16 +2,17 @@
 
 A window partitioned by the key alone would put every row of a hot key (one
 article may carry a large share of all change requests) into a single task.
-Instead the scan runs in two levels:
+Instead the scan runs in levels:
 
 1. rows are cut into buckets of ``bucket_width`` consecutive order values,
    and a window over ``(key, bucket)`` finds the latest earlier value inside
    each bucket; such a partition holds at most ``bucket_width`` rows when the
    order values are unique per key;
 2. each ``(key, bucket)`` is summarised by its last value (a map-side
-   combined aggregation), and a window over those summaries carries the last
-   value of all earlier buckets forward; that window sees one row per
-   non-empty bucket of a key, not one row per event.
+   combined aggregation), and the same scan over those summaries carries the
+   last value of all earlier buckets forward.  Buckets are bucketed in turn,
+   so only the last level puts all of a key in one window, with one row per
+   ``bucket_width ** LEVELS`` order values (16 million by default).
 
 The two results are joined back on ``(key, bucket)``: one summary row per
 bucket, so the join cannot multiply rows.
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_WIDTH = 4096
+LEVELS = 2
 
 
 def in_ranges(frame: DataFrame, *order: str) -> DataFrame:
@@ -36,7 +38,8 @@ def in_ranges(frame: DataFrame, *order: str) -> DataFrame:
 
 
 def last_before(frame: DataFrame, keys: list[str], order: str, payload: Column,
-                out: str, bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                out: str, bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                levels: int = LEVELS) -> DataFrame:
     """``frame`` plus column ``out``: the payload of the nearest earlier row.
 
     Earlier means a smaller ``order`` value within the same ``keys``; rows
@@ -55,10 +58,15 @@ def last_before(frame: DataFrame, keys: list[str], order: str, payload: Column,
     staged = staged.withColumn(local, F.last(F.col(value), ignorenulls=True).over(within))
     summaries = staged.groupBy(*keys, bucket).agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias(summary))
-    across = (Window.partitionBy(*keys).orderBy(bucket)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    summaries = summaries.select(*keys, bucket,
-                                 F.last(F.col(summary), ignorenulls=True).over(across).alias(carry))
+    if levels > 1:
+        summaries = last_before(summaries, keys, bucket, F.col(summary), carry,
+                                bucket_width, levels - 1)
+    else:
+        across = (Window.partitionBy(*keys).orderBy(bucket)
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        summaries = summaries.withColumn(
+            carry, F.last(F.col(summary), ignorenulls=True).over(across))
+    summaries = summaries.drop(summary)
     return (staged.join(summaries, [*keys, bucket])
             .withColumn(out, F.coalesce(F.col(local), F.col(carry)))
             .drop(bucket, local, carry, value))
