@@ -26,8 +26,11 @@ from vitrina.llm.rows import map_texts, text_column
 LOOK_ALIKES = {
     **dict(zip("авеікмнорстухѕјԁո", "abeikmhopctyxsjdn", strict=True)),
     **dict(zip("αβεικνορτυχ", "abeiknoptux", strict=True)),
-    **dict(zip("013457@$", "oleastas", strict=True)),
+    **dict(zip("03457@$", "oeastas", strict=True)),
+    **dict.fromkeys("l1", "i"),  # 1 stands for i as well as for l, so these count as one letter
 }
+#: Signs that stand for i or l, but also end sentences and part words.
+STROKES = "!|"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 #: Phrases in which a word of the lexicon is meant harmlessly.
@@ -110,11 +113,15 @@ def matcher(lexicon: dict[str, float], exceptions: Sequence[str]) -> ahocorasick
 def measures(text: str, automaton: ahocorasick.Automaton) -> list[float]:
     """What the curve weighs: a constant, the sum of the hits' weights, the same by length, and the length."""
     text = unmask(text)
-    hits, safe = [], []
-    for end, (weight, size, whole) in automaton.iter(text) if len(automaton) else ():
-        start = end - size + 1
-        if not (start and text[start - 1].isalpha()) and not (whole and text[end + 1 : end + 2].isalpha()):
-            (safe if weight is None else hits).append((start, end, weight))
+    struck = text
+    for sign in STROKES:
+        struck = struck.replace(sign, "i")
+    hits, safe = set(), set()
+    for own in ((text,) if struck == text else (text, struck)) if len(automaton) else ():
+        for end, (weight, size, whole) in automaton.iter(own):
+            start = end - size + 1
+            if not (start and own[start - 1].isalpha()) and not (whole and own[end + 1 : end + 2].isalpha()):
+                (safe if weight is None else hits).add((start, end, weight))
     total = sum(w for start, end, w in hits if not any(a <= start and end <= b for a, b, _ in safe))
     hundreds = 1 + text.count(" ") / 100
     return [1.0, math.log1p(total), math.log1p(total / hundreds), math.log(hundreds) * (total > 0)]
