@@ -6,8 +6,10 @@ A changed passage disturbs only the subsets that hold its terms, so the share of
 two texts are. A subset must hold about one term of a text for that, so there are subsets at every scale: each
 level of the lexicon is a random quarter of the one before, and a text uses the first that leaves it few terms.
 
-Document frequencies are counted per slot of a fixed-size table that terms are hashed to. The lexicon is then a
-bitmap of a few kilobytes, whatever the size of the corpus or of its vocabulary.
+Document frequencies are counted over distinct texts, so a text doesn't lose its terms by being copied, and per
+slot of a fixed-size table that terms are hashed to. The lexicon is then two bitmaps of some kilobytes, whatever
+the size of the corpus or of its vocabulary. The second has a wider band, for texts without terms in the first;
+texts without terms in either keep all of theirs.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 
 from vitrina.llm.tables import settled
 
-#: Slots of the lexicon; the least and greatest share of documents that a kept term occurs in.
-SLOTS, RAREST, COMMONEST = 1 << 18, 0.00001, 0.02
+#: Slots of the lexicon; the least and greatest share of distinct texts that a kept term occurs in; how much further the wider band reaches.
+SLOTS, RAREST, COMMONEST, WIDER = 1 << 18, 0.00001, 0.02, 8
 #: Subsets per level, and so the most terms, about, that a text has at its level; hexadecimal digits per subset.
 SUBSETS, DIGITS = 32, 4
 NOTHING = "-" * DIGITS
@@ -35,19 +37,23 @@ def slot(term: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, rarest: float = RAREST, commonest: float = COMMONEST) -> list[int]:
-    """A bit per slot, 64 to a number: whether the share of documents with a term in it lies in the band."""
-    total = docs.count()
-    counted = docs.select(F.explode(F.array_distinct(F.transform(terms(F.col("text")), slot))).alias("slot")).groupBy("slot").agg(F.count("*").alias("n"))
-    kept = counted.where(F.col("n").between(rarest * total, max(commonest * total, 1)))
-    bits = kept.groupBy(F.shiftright("slot", 6).alias("at")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot").bitwiseAND(F.lit(63)).cast("int"))).alias("bits"))
-    found = {r["at"]: r["bits"] for r in bits.collect()}  # SLOTS / 64 numbers at most
-    return [found.get(i, 0) for i in range(SLOTS // 64)]
+    """A bit per slot, 64 to a number: whether the share of distinct texts with a term in it lies in the band; then the same for the wider band."""
+    texts = docs.select(F.xxhash64("text").alias("same"), F.array_distinct(F.transform(terms(F.col("text")), slot)).alias("slots"))
+    copied = settled(docs.groupBy(F.xxhash64("text").alias("same")).agg(F.count("*").alias("copies")).where("copies > 1"), "copies")
+    total = docs.count() - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    shares = texts.join(copied, "same", "left").select(F.explode("slots").alias("slot"), F.coalesce(1 / F.col("copies"), F.lit(1.0)).alias("part"))
+    counted = shares.groupBy("slot").agg(F.round(F.sum("part"), 3).alias("n"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("slot").bitwiseAND(F.lit(63)).cast("int"))
+    within = lambda most: F.coalesce(F.bit_or(F.when(F.col("n").between(rarest * total, max(most * total, 1)), bit)), F.lit(0))
+    bits = counted.groupBy(F.shiftright("slot", 6).alias("at")).agg(within(commonest).alias("band"), within(WIDER * commonest).alias("wider"))
+    found = {r["at"]: r for r in bits.collect()}  # SLOTS / 64 rows at most
+    return [found[i][band] if i in found else 0 for band in ("band", "wider") for i in range(SLOTS // 64)]
 
 
 def with_fingerprint(frame: DataFrame, text: str, out: str, kept: list[int]) -> DataFrame:
     """``frame`` plus column ``out``: the level, then the hashes of the subsets at that level and at the next."""
     bitmap = F.lit(kept).cast("array<bigint>")
-    in_band = lambda t: F.get(bitmap, F.shiftright(slot(t), 6).cast("int")).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot(t).bitwiseAND(F.lit(63)).cast("int"))) != 0
+    in_band = lambda band: lambda t: F.get(bitmap, F.shiftright(slot(t), 6).cast("int") + band * SLOTS // 64).bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot(t).bitwiseAND(F.lit(63)).cast("int"))) != 0
     at_level = lambda level: lambda t: F.pmod(t, F.pow(F.lit(4), level).cast("bigint")) == 0
     subset = lambda t: F.shiftrightunsigned(t, 58 - 5).bitwiseAND(F.lit(SUBSETS - 1))
 
@@ -55,12 +61,15 @@ def with_fingerprint(frame: DataFrame, text: str, out: str, kept: list[int]) ->
         own = F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda i: F.filter(chosen, lambda t: subset(t) == i))
         return F.array_join(F.transform(own, lambda s: F.when(F.size(s) == 0, NOTHING).otherwise(F.lpad(F.hex(F.xxhash64(s).bitwiseAND(F.lit(16**DIGITS - 1))), DIGITS, "0"))), "")
 
-    frame = frame.withColumn("_terms", F.filter(terms(F.col(text)), in_band))
+    frame = frame.withColumn("_all", terms(F.col(text)))
+    frame = frame.withColumn("_terms", F.filter("_all", in_band(0)))
+    frame = frame.withColumn("_terms", F.when(F.size("_terms") > 0, F.col("_terms")).otherwise(F.filter("_all", in_band(1))))
+    frame = frame.withColumn("_terms", F.when(F.size("_terms") > 0, F.col("_terms")).otherwise(F.col("_all")))
     frame = frame.withColumn("_level", F.greatest(F.lit(0), F.ceil(F.log(F.size("_terms") / F.lit(SUBSETS)) / F.log(F.lit(4.0)))).cast("int"))
     frame = frame.withColumn("_level", F.coalesce("_level", F.lit(0)))
     frame = frame.withColumn("_chosen", F.sort_array(F.filter("_terms", at_level(F.col("_level")))))
     sparse = F.filter("_chosen", at_level(F.col("_level") + 1))
-    return frame.withColumn(out, F.concat(F.lpad(F.hex(F.col("_level").cast("bigint")), 2, "0"), hashes(F.col("_chosen")), hashes(sparse))).drop("_terms", "_level", "_chosen")
+    return frame.withColumn(out, F.concat(F.lpad(F.hex(F.col("_level").cast("bigint")), 2, "0"), hashes(F.col("_chosen")), hashes(sparse))).drop("_all", "_terms", "_level", "_chosen")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -94,7 +103,7 @@ def followers(docs: DataFrame) -> DataFrame:
 def fingerprints(docs: DataFrame, kept: list[int] | None = None) -> DataFrame:
     """(doc_id, fingerprint) for each row of ``docs`` (doc_id, text, ...).
 
-    Equal texts have equal fingerprints. A null text is an empty one; texts without terms in the band share one
+    Equal texts have equal fingerprints. A null text is an empty one; texts without words share one
     fingerprint. Repeated rows and null keys are kept. ``kept`` is a ``lexicon``, by default that of ``docs``.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
