@@ -69,15 +69,15 @@ NEVER = [-20.0, 0.0, 0.0, 0.0]
 def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = SAMPLE_ROWS) -> Toxicity:
     """Learn the lexicon and the curve from texts labelled 1 or 0.
 
-    At most about ``sample_rows`` labelled rows are used, drawn by a hash of the text, so equal texts count
-    once. Near copies of one text must not make its rare words look toxic, so support counts families of
+    At most about ``sample_rows`` labelled texts are used, drawn by a hash of the text. Equal texts with equal labels
+    count once. Near copies of one text must not make its rare words look toxic, so support counts families of
     texts, told apart by the smallest hash of a long word, not texts. Rows without a label are left out. Without
     toxic or clean texts the lexicon is empty and nothing scores.
     """
     rows = labelled.select(labelled[text].alias("text"), labelled[label].cast("int").alias("label")).where("text is not null and label in (0, 1)")
-    total = rows.count()
+    total = rows.select(F.xxhash64("text"), "label").distinct().count()
     share = min(1.0, sample_rows / max(total, 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).distinct()
     folded = map_texts(sample, "label", "text", "key int, words array<string>", lambda _, texts: ((sorted(set(fold(t).split())),) for t in texts))
     words = (folded.withColumn("family", F.array_min(F.transform(F.filter("words", lambda w: F.length(w) > RARE_LETTERS), lambda w: F.xxhash64(w))))
              .select(F.coalesce("family", F.xxhash64("words")).alias("family"), F.col("key").alias("label"), F.explode("words").alias("word")).distinct())
