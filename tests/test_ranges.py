@@ -6,7 +6,9 @@ import random
 import pytest
 
 from shopdata import ROLES, USERS
+from vitrina.operators.sequence import numbered
 from vitrina.operators import access, changes
+from vitrina.operators.sequence import numbered
 
 START = dt.datetime(2024, 7, 1)
 
@@ -68,3 +70,12 @@ def test_double_entries_across_ranges(spark, many_ranges):
     cleaned = {r.log_id: r.details for r in changes.without_double_entries(frame, pairs).collect()}
     dropped, taken = {w[1] for w in want}, {w[0]: w[5] for w in want}
     assert cleaned == {e[0]: taken.get(e[0], e[4]) for e in logs if e[0] not in dropped}
+
+
+def test_rows_are_numbered_within_groups_that_span_ranges(spark):
+    rows = [("hot", i) for i in range(500)] + [(None, 5), (None, None), ("b", 2), ("b", 1)]
+    frame = spark.createDataFrame(rows, "team string, n bigint").repartition(7)
+    found = {(r.team, r.n): (r.place, r.size) for r in numbered(frame, "team", "n").collect()}
+    assert found == {("hot", i): (i, 500) for i in range(500)} | \
+        {(None, None): (0, 2), (None, 5): (1, 2), ("b", 1): (0, 2), ("b", 2): (1, 2)}
+    assert numbered(frame.where("false"), "team", "n").collect() == []

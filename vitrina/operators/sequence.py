@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import new_run_folder
+
 DEFAULT_BUCKET_WIDTH = 4096
 LEVELS = 2
 
@@ -37,6 +39,31 @@ def in_ranges(frame: DataFrame, *order: str) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
 
 
+def numbered(frame: DataFrame, group: str, *order: str) -> DataFrame:
+    """``frame`` plus ``place``, each row's number from 0 within its ``group``, and ``size``, that group's rows.
+
+    Rows are sorted into ranges over all groups, so a large group spans many
+    tasks, and written to the shared folder with their number in the range.
+    Only the counts per range and group are summed up in order.  ``frame`` is
+    read twice (once to find the ranges); rows equal in ``order`` get
+    different places, in no fixed order.  A NULL group is a group too.
+    """
+    spark = frame.sparkSession
+    folder = new_run_folder(spark, "numbered")
+    (frame.repartitionByRange(group, *order).sortWithinPartitions(group, *order)
+     .withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
+    rows = spark.read.parquet(folder).withColumn("range", F.shiftright("row", 33))
+    parts = rows.groupBy("range", F.col(group).alias("own")).agg(
+        F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+    every = Window.partitionBy("own")
+    earlier = every.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(F.col("range").alias("part"), "own", F.sum("n").over(every).alias("size"),
+                         (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    return (rows.join(parts, (F.col("range") == F.col("part")) & F.col(group).eqNullSafe(F.col("own")))
+            .withColumn("place", F.col("row") + F.col("shift"))
+            .select(*frame.columns, "place", "size"))
+
+
 def last_before(frame: DataFrame, keys: list[str], order: str, payload: Column,
                 out: str, bucket_width: int = DEFAULT_BUCKET_WIDTH,
                 levels: int = LEVELS) -> DataFrame:
