@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrina.llm import archives, decontamination, fingerprints, language_id, near_duplicates, packing, personal_data, repeats, secrets, toxicity
+from vitrina.llm import archives, byte_pairs, decontamination, divergence, fingerprints, language_id, merkle, near_duplicates, packing, personal_data, repeats, secrets, toxicity
 from vitrina.session import new_run_folder
 
 #: Share of scores from which a text counts as toxic.
@@ -106,3 +106,34 @@ def repeats_job(spark: SparkSession, root: str) -> DataFrame:
 def fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
     """The fingerprint of each document and of its edited text, and how alike it is to that and to the next document's."""
     return fingerprints.edit_stability(table(spark, root, "documents"))
+
+
+def byte_tokens_job(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:
+    """The digests of each document's byte-level token ids and of the bytes that they decode to."""
+    ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return byte_pairs.encode(table(spark, root, "documents"), ranks).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(byte_pairs.decoded("ids", ranks), 256).alias("decoded_sha256"))
+
+
+def divergence_job(spark: SparkSession, root: str) -> DataFrame:
+    """How much each source differs in its words from every other one of its language, and by which words from all of them."""
+    found = divergence.vocabulary(table(spark, root, "documents"))
+    ranked = F.row_number().over(Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item"))
+    pairs = divergence.source_pairs(found).withColumns({"rank": ranked, "part": F.lit("pair")})
+    columns = ["lang", "source", "part", "item", "value", "rank"]
+    return pairs.select(columns).union(divergence.leading_terms(found).withColumn("part", F.lit("term")).select(columns))
+
+
+def manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's proof in the corpus's Merkle tree, tried on a copy in which half of the documents have lost their line breaks."""
+    docs = table(spark, root, "documents")
+    leaf = merkle.row_digest("doc_id", "source", "lang", "n_chars", "text")
+    altered = merkle.row_digest("doc_id", "source", "lang", "n_chars", F.translate("text", "\n", ""))
+    chosen = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    rows = docs.select("doc_id", "source", leaf.alias("digest"), F.when(chosen, altered).otherwise(leaf).alias("seen"))
+    proven = merkle.proven(rows, "source", "doc_id").withColumn("folded_root", merkle.root_from("seen", "proof"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return proven.select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
