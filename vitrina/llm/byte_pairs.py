@@ -28,17 +28,22 @@ from vitrina.llm.textbytes import blocks
 #: How texts split into words: English contractions, then runs of letters, of numbers, of other marks, and white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a process remembers at most.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
+
+
+@functools.lru_cache(1)
+def tokens_of(path: str) -> dict[int, bytes]:
+    """The bytes of each token id."""
+    with open(path, "rb") as lines:
+        return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
 
 
 class Merges:
     """The tokens of a rank file (a token in Base64 and its id on each line) and the pairs that merge into them."""
 
     def __init__(self, path: str) -> None:
-        with open(path, "rb") as lines:
-            self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.tokens = {i: token for token, i in self.ids.items()}
-        self.end = max(self.tokens) + 1  # stands between words, and for what a merge has used up
+        self.ids = {token: i for i, token in tokens_of(path).items()}
+        self.end = max(self.ids.values()) + 1  # stands between words, and for what a merge has used up
         self.joined: list[dict[int, int]] = [{} for _ in range(self.end + 1)]  # by first token, then by second
         for token, i in self.ids.items():
             for k in range(1, len(token)):
@@ -145,7 +150,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = WORDS) -> DataFrame:
 def decoded(ids: str | Column, ranks: str) -> Column:
     """The bytes that a column of token ids stands for; null ids give none, and an id without a token is an error."""
     def over(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = byte_tokenizer(ranks, WORDS).merges.tokens.__getitem__
+        token = tokens_of(ranks).__getitem__
         for batch in batches:
             yield pd.Series([b"" if own is None else b"".join(map(token, own.tolist())) for own in batch], dtype=object)
 
