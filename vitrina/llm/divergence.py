@@ -21,7 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.tables import settled
@@ -31,7 +31,7 @@ SCALE = 1_000_000_000
 #: Terms are runs of letters: A to Z, taken as a to z, and everything outside ASCII.
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 #: Counts that a task holds before it hands them on; cells of the table of counts that a task turns into runs.
-HELD_COUNTS, CELLS = 500_000, 2_000_000
+HELD_COUNTS, CELLS = 500_000, 400_000
 
 
 class Vocabulary(NamedTuple):
@@ -51,8 +51,8 @@ def counted(docs: DataFrame) -> DataFrame:
 
         def held() -> Iterator[pa.RecordBatch]:
             for (lang, source), (uses, docs) in found.items():
-                columns = [[lang] * len(uses), [source] * len(uses), pa.array(list(uses), pa.binary()).cast(pa.string()), list(uses.values()), [docs[term] for term in uses]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
+                columns = [pa.repeat(lang, len(uses)), pa.repeat(source, len(uses)), pa.array(list(uses), pa.binary()).cast(pa.string()), pa.array(uses.values()), pa.array(map(docs.get, uses))]
+                yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
             found.clear()
 
         new = 0
@@ -87,36 +87,37 @@ def vocabulary(docs: DataFrame, least_docs: int = 3) -> Vocabulary:
     return Vocabulary(terms, settled(groups, "sources"))
 
 
-def run_lengths(row: np.ndarray, n: int, v: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of equal counts end in a column, and the share of each."""
-    last = np.flatnonzero(np.append(row[1:] != row[:-1], True))
-    return last, np.array([1 + SCALE * (count + 1) // (n + v) for count in row[last].tolist()], np.int64)
+def shares(counts: np.ndarray, n: int, v: int) -> tuple[np.ndarray, np.ndarray]:
+    """Whether a run of equal counts ends at a row, and each row's share; a share is worked out once per run."""
+    last = np.append(counts[1:] != counts[:-1], True)
+    ends = np.flatnonzero(last)
+    per_run = [1 + SCALE * (count + 1) // (n + v) for count in counts[ends].tolist()]
+    return last, np.repeat(np.array(per_run, np.int64), np.diff(ends, prepend=-1))
 
 
 def compared(rows: pa.Table, groups: pa.Table) -> pa.Table:
-    """(lang, source, item, value) for every two sources: what these rows (counts, terms) add to their divergence."""
+    """(lang, source, item, value) for every two sources: what these rows (counts, terms) add to their divergence; without rows, 0."""
     groups = groups.sort_by("source")
     names, sizes = groups.column("source").to_pylist(), list(zip(groups.column("n").to_pylist(), groups.column("v").to_pylist(), strict=True))
     number = {name: k for k, name in enumerate(names)}
-    out = []
+    table, terms = np.zeros((len(names), max(rows.num_rows, 1)), np.int64), np.zeros(1, np.int64)
     if rows.num_rows:
-        table = np.zeros((len(names), rows.num_rows), np.int64)
         for k, counts in enumerate(rows.column("counts").to_pylist()):
             for own in counts:
                 table[number[own["source"]], k] = own["n"]
         order = np.lexsort(table)
-        reach = np.cumsum(rows.column("terms").to_numpy()[order])
-        columns = [run_lengths(row, n, v) for row, (n, v) in zip(table[:, order], sizes, strict=True)]
-    else:  # a language without kept terms
-        reach, columns = np.zeros(1, np.int64), [(np.zeros(1, np.int64), np.ones(1, np.int64))] * len(names)
-    for a, (ends_a, shares_a) in enumerate(columns):
-        for b, (ends_b, shares_b) in enumerate(columns[:a]):
-            ends = np.union1d(ends_a, ends_b)
-            p, q = shares_a[np.searchsorted(ends_a, ends)], shares_b[np.searchsorted(ends_b, ends)]
-            square, terms = (p - q) ** 2, np.diff(reach[ends], prepend=0)
-            out += [(names[a], names[b], int((square // q * terms).sum())), (names[b], names[a], int((square // p * terms).sum()))]
-    lang = groups.column("lang")[0].as_py()
-    return pa.table([pa.array([lang] * len(out), pa.string()), *(pa.array([row[k] for row in out], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64())))], ["lang", "source", "item", "value"])
+        table, terms = table[:, order], rows.column("terms").to_numpy()[order]
+    reach = np.cumsum(terms)
+    columns = [shares(row, n, max(v, 1)) for row, (n, v) in zip(table, sizes, strict=True)]
+    out = []
+    for a, (last_a, shares_a) in enumerate(columns):
+        for b, (last_b, shares_b) in enumerate(columns[:a]):
+            ends = np.flatnonzero(last_a | last_b)
+            p, q, length = shares_a[ends], shares_b[ends], np.diff(reach[ends], prepend=0)
+            square = (p - q) ** 2
+            out += [(names[a], names[b], int((square // q * length).sum())), (names[b], names[a], int((square // p * length).sum()))]
+    columns = [pa.array([row[k] for row in out], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))]
+    return pa.table([pa.repeat(groups.column("lang")[0], len(out)), *columns], ["lang", "source", "item", "value"])
 
 
 def source_pairs(found: Vocabulary) -> DataFrame:
