@@ -1,9 +1,13 @@
 """Web archives (WARC 1.1) in which every larger payload is stored once.
 
-Headers, not pages, are shuffled by payload digest to find the first page with each payload. That page
-becomes a ``response`` record; later ones become ``revisit`` records that refer to it and carry no payload.
-Records are written by Spark's text writer: a record ends with two line breaks, which is the line separator
-given to it, so its files are WARC files. Reading goes by each record's length, never by its content.
+1. Headers (id, address, size and payload digest), not pages, are shuffled by digest to find the first page with each
+   payload. That page becomes a ``response`` record; later ones become ``revisit`` records, which refer to it and are
+   made from their headers alone.
+2. Pages are written where they are read. A bitmap of fixed size holds the ids of the revisits, by hash; only pages
+   that it marks are joined with the revisits, to leave those out.
+3. Records are written by Spark's text writer: a record ends with two line breaks, which is the line separator given
+   to it, so its files are WARC files. Large pages go to files with fewer records, since reading takes a whole file
+   at a time. It goes by each record's length, never by its content.
 """
 
 from __future__ import annotations
@@ -16,40 +20,66 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.llm.tables import likely_in, settled
+
 LEAST_SHARED_BYTES = 100
-RECORDS_PER_FILE = 2_000
+#: Payloads of up to so many bytes, and records per file: 128 MB at most, unless a single page is larger.
+FILES = {1 << 16: 2_000, 1 << 20: 128, 1 << 24: 8, 1 << 31: 1}
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEADER = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string())])
 
 
-def resolve_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
-    """``pages`` (page_id, url, html) plus payload_digest and refers_to, which is null for a response.
+def headers(pages: DataFrame) -> DataFrame:
+    """(page_id, url, payload_bytes, payload_digest) of ``pages`` (page_id, url, html); a null html is an empty payload."""
+    html = F.coalesce("html", F.lit(""))
+    return pages.select("page_id", "url", F.octet_length(html).cast("bigint").alias("payload_bytes"), F.sha2(html.cast("binary"), 256).alias("payload_digest"))
+
+
+def find_revisits(pages: DataFrame, least_bytes: int = LEAST_SHARED_BYTES) -> DataFrame:
+    """The headers of ``pages`` whose payload an earlier page has, and that page's id as refers_to.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the least page_id is the
-    response. A null html is an empty payload. Rows that repeat the least page_id are responses too.
+    response. Rows that repeat the least page_id, or have none, are no revisits.
     """
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), F.sha2(payload, 256).alias("payload_digest"))
-    shared = (pages.where(F.octet_length("html") >= least_bytes).groupBy("payload_digest")
-              .agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    return pages.join(shared, "payload_digest", "left").withColumn("refers_to", F.when(F.col("page_id") > F.col("original"), F.col("original"))).drop("original")
+    every = settled(headers(pages), "headers")
+    shared = (every.where(F.col("payload_bytes") >= least_bytes).groupBy("payload_digest")
+              .agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    return settled(every.join(shared, "payload_digest").where("page_id > refers_to"), "revisits")
 
 
-def write_archives(resolved: DataFrame, folder: str) -> None:
-    """Write one record per row of ``resolve_revisits`` to new WARC files in ``folder``."""
+def as_records(rows: DataFrame) -> DataFrame:
+    """The WARC records of rows with header columns, refers_to and html, both null where they don't apply."""
     now = datetime.datetime.now(datetime.UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     lines = lambda *fields: F.concat_ws("\r\n", *fields)  # leaves out fields that are null
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value)
     name = lambda page: F.concat(F.lit("<urn:page:"), page.cast("string"), F.lit(">"))
     revisit = F.col("refers_to").isNotNull()
-    answer = lines(F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"), field("Content-Length", F.octet_length("html").cast("string")), F.lit("\r\n"))
-    block = F.concat(answer, F.when(revisit, "").otherwise(F.col("html")))
+    answer = lines(F.lit("HTTP/1.1 200 OK"), F.lit("Content-Type: text/html; charset=utf-8"), field("Content-Length", F.col("payload_bytes").cast("string")), F.lit("\r\n"))
     head = lines(
         F.lit("WARC/1.1"), field("WARC-Type", F.when(revisit, "revisit").otherwise("response")), field("WARC-Record-ID", F.coalesce(name(F.col("page_id")), F.lit("<urn:page:>"))),
         field("WARC-Date", F.lit(now)), field("WARC-Target-URI", F.regexp_replace("url", r"\s", "%20")), field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "payload_digest")),
         field("WARC-Refers-To", name(F.col("refers_to"))), F.when(revisit, f"WARC-Profile: {PROFILE}"), F.lit("Content-Type: application/http; msgtype=response"),
         field("Content-Length", F.octet_length("block").cast("string")), F.lit("\r\n"))
-    resolved.withColumn("block", block).select(F.concat(head, "block").alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder)
+    return rows.withColumn("block", F.concat(answer, F.coalesce("html", F.lit("")))).select(F.concat(head, "block").alias("value"))
+
+
+def write_archives(pages: DataFrame, folder: str, least_bytes: int = LEAST_SHARED_BYTES) -> None:
+    """Write one record per row of ``pages`` (page_id, url, html) to new WARC files in the new folder ``folder``."""
+    revisits = find_revisits(pages, least_bytes)
+    known = pages.select("page_id", "url", "html", likely_in(revisits, "page_id").alias("marked"))
+    html = F.coalesce("html", F.lit(""))
+    known = known.withColumns({"payload_bytes": F.octet_length(html).cast("bigint"), "payload_digest": F.sha2(html.cast("binary"), 256), "refers_to": F.lit(None).cast("bigint")})
+    responses = known.where("not marked").union(known.where("marked").join(revisits.select("page_id", "payload_digest"), ["page_id", "payload_digest"], "left_anti").select(known.columns))
+
+    def write(rows: DataFrame, per_file: int) -> None:
+        as_records(rows).write.mode("append").option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", per_file).text(folder)
+
+    write(revisits.withColumn("html", F.lit(None).cast("string")), max(FILES.values()))
+    largest, above = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0, -1
+    for most, per_file in FILES.items():
+        if above < largest or above < 0:
+            write(responses.where(F.col("payload_bytes").between(above + 1, most)), per_file)
+        above = most
 
 
 def records(content: bytes) -> Iterator[tuple[dict[str, str], memoryview]]:

@@ -81,7 +81,7 @@ def contamination_job(spark: SparkSession, root: str) -> DataFrame:
 def archives_job(spark: SparkSession, root: str) -> DataFrame:
     """Every page as read back from deduplicated web archives, written to the shared folder."""
     folder = new_run_folder(spark, "archives")
-    archives.write_archives(archives.resolve_revisits(table(spark, root, "pages")), folder)
+    archives.write_archives(table(spark, root, "pages"), folder)
     return archives.read_archives(spark, folder)
 
 
