@@ -7,8 +7,10 @@
    threshold of 0.8 misses every bucket once in two million times. Texts with equal sets are one entry here.
 3. In a bucket, every entry is linked to the least one only, a star, so a bucket of n gives n - 1 links, not
    n * n / 2. Groups connected by such links hold every pair that shares a bucket.
-4. Within a group, full shingle sets decide. Group members needn't all be alike, so a group is compared as a
-   whole, in tasks of bounded size; each task reports only as many links as join its members.
+4. Within a group, full shingle sets decide. Every member is compared with one of them, the centre. Those that are
+   like it are linked already; only the others must be compared with the rest of the group. So a large group of
+   near copies costs in proportion to its size. All of this is done in tasks of bounded size, and each task reports
+   only as many links as join its members.
 5. Links connect the final components, each named by its least document.
 """
 
@@ -22,11 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.tables import components, settled
+from vitrina.llm.tables import components, likely_in, settled
 from vitrina.llm.textbytes import BASE, LOWER, WHITE_SPACE, blocks, distinct, mix, shingle_hashes, span_hashes, utf8, word_spans
 
 BANDS, ROWS = 48, 6
 BINS = BANDS * ROWS
+#: Sets with fewer filled bins are short texts.
+FEW_BINS = 17
 #: Shingles compared in one task of a group, about.
 TASK_SHINGLES = 1 << 18
 
@@ -49,16 +53,31 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     first = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
     out, filled = np.zeros(len(sets) * BINS, np.uint64), np.zeros(len(sets) * BINS, bool)
     out[cell[first]], filled[cell[first]] = every[first], True
-    donors = np.random.default_rng(1).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)
+    order = np.random.default_rng(1).permuted(np.tile(np.arange(BINS), (BINS, 1)), axis=1)  # in which each bin looks for a donor
     empty, step = np.flatnonzero(~filled), 0
+    few = (filled.reshape(-1, BINS).sum(1) < FEW_BINS)[empty // BINS]
+    borrow_from_few(out, cell[first], empty[few], np.argsort(order, axis=1))
+    empty = empty[~few]
     while len(empty):
-        donor = empty - empty % BINS + donors[empty % BINS, step]
+        donor = empty - empty % BINS + order[empty % BINS, step]
         found = filled[donor]
         out[empty[found]] = out[donor[found]]
         empty, step = empty[~found], step + 1
     return out.reshape(-1, BINS)
 
 
+def borrow_from_few(out: np.ndarray, full: np.ndarray, empty: np.ndarray, turn: np.ndarray) -> None:
+    """Fill ``empty`` cells of sets with few ``full`` ones: going through the full cells is shorter than looking for one at random."""
+    begin, end = (np.searchsorted(full, empty - empty % BINS + k) for k in (0, BINS))
+    best, donor = np.full(len(empty), BINS), np.zeros(len(empty), np.int64)
+    for k in range(int((end - begin).max(initial=0))):
+        own = full[np.minimum(begin + k, end - 1)]
+        now = turn[empty % BINS, own % BINS]
+        sooner = now < best
+        best[sooner], donor[sooner] = now[sooner], own[sooner]
+    out[empty] = out[donor]
+
+
 def band_hashes(signature: np.ndarray) -> np.ndarray:
     """One hash per band; bands at different places never agree."""
     parts = signature.reshape(-1, BANDS, ROWS)
@@ -129,7 +148,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     groups = components(stars).select(F.col("node").alias("set_id"), F.col("component").alias("group_id"))
     members = settled(sketches.select("set_id", "doc_id", "n_shingles").join(groups, "set_id").join(entries, "set_id")
                       .where("doc_id = first_id").select("doc_id", "group_id", "n_shingles").dropDuplicates(["doc_id"]), "members")
-    links = linked(docs, members, shingle_words, percent)
+    links = linked(docs.where(likely_in(members, "doc_id")), members, shingle_words, percent)
     named = components(links).select(F.col("node").alias("first_id"), "component")
     return (sketches.select("doc_id", "n_shingles", "set_id").join(entries.join(named, "first_id", "left"), "set_id", "left")
             .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.coalesce("component", "first_id")).otherwise(F.col("doc_id")))
@@ -139,14 +158,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
 def linked(docs: DataFrame, members: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """Links (a, b) between members (doc_id, group_id, n_shingles) of a group whose full sets are alike.
 
-    A large group is dealt into parts by a hash, and each pair of parts is a task of its own, so no task
-    holds more than about twice TASK_SHINGLES, however large the group.
+    A large group is dealt into parts by a hash. The centre meets every part in a task of its own, and so does,
+    later, each part of the members that aren't like the centre. No task holds more than about twice TASK_SHINGLES.
     """
-    parts = members.groupBy("group_id").agg(F.ceil(F.sum("n_shingles") / F.lit(TASK_SHINGLES)).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    dealt = (members.join(parts, "group_id").withColumn("own", own)
-             .select("doc_id", "group_id", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    parts = lambda chosen: F.ceil(F.sum(F.when(chosen, F.col("n_shingles"))) / F.lit(TASK_SHINGLES)).cast("int")
+    hashed, every = F.xxhash64("doc_id"), lambda n: F.sequence(F.lit(0), n - 1)
+    groups = members.groupBy("group_id").agg(F.min("doc_id").alias("centre"), parts(F.lit(True)).alias("parts"))
+    members, centre = members.join(groups, "group_id"), F.col("doc_id") == F.col("centre")
+    own = F.when(centre, every(F.col("parts"))).otherwise(F.array(F.pmod(hashed, "parts").cast("int")))
+    dealt = members.select("doc_id", "group_id", F.explode(own).alias("part"), centre.alias("compared"))
+    near = settled(compared(docs, dealt.withColumn("task", F.xxhash64("group_id", "part")), shingle_words, percent), "links")
+
+    like_centre = near.select(F.col("b").alias("doc_id"), F.lit(False).alias("far"))
+    others = members.where(~centre).join(like_centre, "doc_id", "left").withColumn("far", F.coalesce("far", F.lit(True)))
+    counts = others.groupBy("group_id").agg(parts(F.col("far")).alias("far_parts"), F.coalesce(parts(~F.col("far")), F.lit(0)).alias("near_parts"))
+    others = others.join(counts.where("far_parts > 0"), "group_id")
+    own = F.when(F.col("far"), F.pmod(hashed, "far_parts")).otherwise(F.col("far_parts") + F.pmod(hashed, F.greatest("near_parts", F.lit(1)))).cast("int")
+    met = F.when(F.col("far"), every(F.col("far_parts") + F.col("near_parts"))).otherwise(every(F.col("far_parts")))
+    dealt = (others.withColumn("own", own).select("doc_id", "group_id", "own", F.explode(met).alias("other"))
              .select("doc_id", F.xxhash64("group_id", F.least("own", "other"), F.greatest("own", "other")).alias("task"), (F.col("own") <= F.col("other")).alias("compared")))
+    return near.union(compared(docs, dealt, shingle_words, percent))
+
+
+def compared(docs: DataFrame, dealt: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links (a, b) found in each task of ``dealt`` (doc_id, task, compared), in which the rows ``compared`` meet all others."""
     rows = docs.join(dealt, "doc_id").select("task", "doc_id", "compared", "text").repartition("task").sortWithinPartitions("task", "doc_id")
     arrow = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 

@@ -25,7 +25,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES, BLOCK_ROWS = 2 << 20, 2000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -43,7 +43,7 @@ def powers(n: int) -> np.ndarray:
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in slices whose ``column`` holds about ``limit`` bytes at most (one row at least)."""
+    """The rows of ``batches`` in slices whose ``column`` holds about ``limit`` bytes at most (one row at least), and BLOCK_ROWS rows at most."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -51,7 +51,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         ends, at = np.cumsum(sizes), 0
         while at < batch.num_rows:
             used = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, used + limit, "right")))
+            to = min(max(at + 1, int(np.searchsorted(ends, used + limit, "right"))), at + BLOCK_ROWS)
             yield batch.slice(at, to - at)
             at = to
 
