@@ -28,7 +28,7 @@ from vitrina.llm.textbytes import blocks
 #: How texts split into words: English contractions, then runs of letters, of numbers, of other marks, and white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words that a process remembers at most.
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 
 
 @functools.lru_cache(1)
