@@ -51,6 +51,7 @@ def make_shop(spark, **overrides) -> Shop:
         "manufacturers": [(1, "Acme"), (2, "Bolt")],
         "suppliers": [(1, "Север")],
         "products": PRODUCTS,
+        "pickup_points": [(1, "ул. Мира, 1", "9-21", None)],
         "shop_orders": ORDERS,
         "order_items": ITEMS,
         "statuses": [(1, "Новый"), (2, "Завершен")],

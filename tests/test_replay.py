@@ -1,5 +1,6 @@
 """The Spark replay agrees with a plain batch-by-batch replay, and resumes after a stop."""
 
+import uuid
 from decimal import Decimal
 
 import pytest
@@ -9,7 +10,8 @@ from conftest import data_root
 from vitrina.operators import changes
 from vitrina.plans.changes import replay_in_epochs
 from vitrina.session import shared_root
-from vitrina.sources.tables import load_shop
+from vitrina.sources.schemas import RAW
+from vitrina.sources.tables import Shop, load_shop
 
 
 def _brute(shop):
@@ -86,3 +88,33 @@ def test_replay_job_resumes_in_its_folder(spark):
     again = sorted(map(repr, apply_change_batches_job(spark, root, 2, folder).collect()))
     fresh = sorted(map(repr, apply_change_batches_job(spark, root).collect()))
     assert first == again == fresh
+
+
+def test_a_grown_feed_and_other_epochs_are_noticed(spark):
+    shop = load_shop(spark, data_root("sf0.001"))
+    folder = shared_root(spark) + "/grown-" + uuid.uuid4().hex
+    feed = shop.product_changes
+
+    def catalog(part, width):
+        tables = {name: shop.table(name) for name in RAW} | {"product_changes": part}
+        out = replay_in_epochs(spark, Shop(tables), folder, batches_per_epoch=width)
+        want = changes.replay(shop.products, part).snapshot
+        assert sorted(map(repr, spark.read.parquet(out.snapshot).collect())) == sorted(map(repr, want.collect()))
+        return [path.rsplit("/", 2)[1] for path in out.audit]
+
+    some = catalog(feed.where("batch_id <= 2"), 1)
+    more = catalog(feed.where("batch_id <= 4"), 5)
+    assert more[:2] == some and len(more) == 3  # only the new batches were replayed
+    gap = catalog(feed.where("batch_id in (1, 3, 4)"), 5)
+    assert gap[0] == some[0] and not set(gap[1:]) & set(more)
+    assert catalog(feed, None)[:3] == more and catalog(feed, 1)[:3] == more
+
+
+def test_a_stopped_replay_is_taken_up(spark):
+    from vitrina.plans.changes import apply_change_batches_job, open_run
+    root = data_root("sf0.001") + "/."
+    shop, run = load_shop(spark, root), open_run(spark, root)
+    replay_in_epochs(spark, shop, run, batches_per_epoch=4, max_epochs=1)
+    assert open_run(spark, root) == run
+    apply_change_batches_job(spark, root)
+    assert open_run(spark, root) != run and spark.read.parquet(f"{run}/epochs").count() == 2

@@ -11,8 +11,8 @@ from vitrina.operators import changes, constraints, reports
 from vitrina.plans.changes import apply_change_batches_job
 from vitrina.session import shared_root, write_once
 from vitrina.sources.csv_export import as_text
-from vitrina.sources.schemas import RAW
-from vitrina.sources.tables import read_raw
+from vitrina.sources.schemas import RAW, TABLES
+from vitrina.sources.tables import read_raw, write_shop
 
 
 @pytest.mark.parametrize("order", ["ab", "ba"])
@@ -41,6 +41,29 @@ def test_a_key_of_nulls_only_counts(spark):
     assert found == {("product_logs", "primary_key"): 2}
 
 
+def test_pickup_points_are_checked(spark):
+    points = [(1, "ул. Мира, 1", None, None), (1, None, None, None), (None, "ул. Лесная, 2", None, None)]
+    orders = [(f"O{i}", "2024-01-10", None, point, 1, 101, 2) for i, point in enumerate([1, 1, 7, None])]
+    shop = make_shop(spark, pickup_points=points, shop_orders=orders)
+    found = {(r.table_name, r.rule, r.column_name): r.violations for r in constraints.check_constraints(
+        {name: shop.table(name) for name in constraints.CHECKED_TABLES}).collect()}
+    assert len(found) == 36
+    assert found["pickup_points", "primary_key", "point_id"] == 2
+    assert found["pickup_points", "not_null", "address"] == 1
+    assert found["shop_orders", "foreign_key", "point_id"] == 1
+
+
+def test_written_requests_have_exact_prices(spark, scratch):
+    shop = make_shop(spark, product_changes=[_change(1, 1, "insert", "N1", "Мышь", -0.001, 1),
+                                             _change(2, 1, "insert", "N2", "Мышь", 19.99, 1)])
+    assert [r.reject_reason for r in changes.validate_changes(shop.product_changes).orderBy("seq").collect()] == ["price_range", None]
+    written = write_shop(shop, scratch)
+    assert set(written) == set(TABLES)
+    feed = spark.read.parquet(written["product_changes"])
+    assert dict(feed.dtypes)["price"] == "decimal(18,2)"
+    assert [str(r.price) for r in feed.orderBy("seq").collect()] == ["0.00", "19.99"]
+
+
 def test_price_limits_hold_before_rounding(spark):
     prices = [1e17, float("inf"), -0.001, 10_000_000.004, None, 0.0, 10_000_000.0]
     feed = [_change(i, 1, "insert", f"N{i}", "Мышь", p, 1) for i, p in enumerate(prices)]

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 PRIMARY_KEYS = [
     ("shop_roles", "role_id"), ("shop_users", "user_id"), ("categories", "category_id"),
     ("manufacturers", "manufacturer_id"), ("suppliers", "supplier_id"),
-    ("products", "article"), ("shop_orders", "order_id"), ("order_items", "order_item_id"),
+    ("products", "article"), ("pickup_points", "point_id"), ("shop_orders", "order_id"),
+    ("order_items", "order_item_id"),
     ("statuses", "status_id"), ("product_logs", "log_id"),
 ]
 
@@ -34,7 +35,8 @@ NOT_NULL = [
     ("shop_users", "password"), ("categories", "category_name"),
     ("manufacturers", "manufacturer_name"), ("suppliers", "supplier_name"),
     ("products", "product_name"), ("products", "price"), ("products", "quantity_in_stock"),
-    ("shop_orders", "order_date"), ("order_items", "quantity"), ("statuses", "status_name"),
+    ("pickup_points", "address"), ("shop_orders", "order_date"), ("order_items", "quantity"),
+    ("statuses", "status_name"),
 ]
 
 # (child table, column, referenced table, referenced key)
@@ -43,6 +45,7 @@ FOREIGN_KEYS = [
     ("products", "category_id", "categories", "category_id"),
     ("products", "manufacturer_id", "manufacturers", "manufacturer_id"),
     ("products", "supplier_id", "suppliers", "supplier_id"),
+    ("shop_orders", "point_id", "pickup_points", "point_id"),
     ("shop_orders", "user_id", "shop_users", "user_id"),
     ("shop_orders", "status_id", "statuses", "status_id"),
     ("order_items", "order_id", "shop_orders", "order_id"),

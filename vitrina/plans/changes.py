@@ -7,6 +7,9 @@ shared work root and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
+import itertools
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import changes, reports
-from ..session import new_run_folder, table_exists, write_once
+from ..session import new_run_folder, shared_root, table_exists, write_once
 from ..sources.schemas import AUDIT_ENTRY, TYPED
 from ..sources.tables import Shop, load_shop
 from .reports import LOW_STOCK_AS_OF
@@ -99,46 +102,91 @@ class ReplayOutput:
     rejected: list[str]
 
 
+# Requests an epoch holds, about, unless the caller sets its number of batches.
+EPOCH_REQUESTS = 10_000_000
+EPOCH = "previous string, after bigint, last bigint, requests string, attempt string"
+
+
+def _state(frame: DataFrame) -> str:
+    """A short text that differs when a table's rows do, whatever their order."""
+    rows = frame.agg(F.count(F.lit(1)).alias("n"),
+                     F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)")).alias("sum")).first()
+    return f"{rows['n']}-{rows['sum']}"
+
+
+def _between(feed: DataFrame, after: int | None, last: int) -> DataFrame:
+    """The requests of the batches up to ``last`` that come after batch ``after``."""
+    part = feed.where(F.col("batch_id") <= last)
+    return part if after is None else part.where(F.col("batch_id") > after)
+
+
+def _finished(spark: SparkSession, folder: str, feed: DataFrame, start: str) -> list:
+    """The epochs committed in ``folder`` that still hold, from the first one on.
+
+    An epoch holds if it began from the catalog in state ``start`` or from that of
+    the epoch before, and the feed has just the requests in its range that it applied.
+    """
+    if not table_exists(spark, f"{folder}/epochs"):
+        return []
+    records = spark.read.schema(EPOCH).parquet(f"{folder}/epochs").collect()
+    found, previous = [], start
+    while True:
+        following = (r for r in records if r["previous"] == previous
+                     and r["requests"] == _state(_between(feed, r["after"], r["last"])))
+        epoch = next(following, None)
+        if epoch is None:
+            return found
+        found.append(epoch)
+        previous = epoch["attempt"]
+
+
 def replay_in_epochs(spark: SparkSession, shop: Shop, folder: str,
                      batches_per_epoch: int | None = None,
                      max_epochs: int | None = None) -> ReplayOutput | None:
     """Replay the feed in epochs of consecutive batch ids, committing each epoch.
 
-    Epoch ``k`` writes its catalog snapshot, audit entries and rejected
-    requests under ``{folder}/epoch-k/attempt-<id>`` and then a commit record
-    naming that attempt.  Run again with the same ``folder`` after a stop, it
-    skips committed epochs and resumes at the first unfinished one, from the
-    committed snapshot, so the result is the same.  Each epoch reads the last
-    snapshot back from storage, which also cuts the lineage.  ``max_epochs``
-    stops early (returns None) once that many epochs are committed in total.
-    Without ``batches_per_epoch`` the whole feed is one epoch.
+    An epoch writes its catalog snapshot, audit entries and rejected requests
+    to a new attempt folder, and then a commit record with its range of batches.
+    Run again with the same ``folder``, after a stop or when the feed has grown,
+    it goes on after the last batch committed, from that snapshot, so the result
+    is that of a replay in one go.  The size of the epochs may change between
+    runs.  If requests have arrived for batches already replayed, or the catalog
+    to begin with is another, the epochs from there on are replayed anew.
+    ``max_epochs`` stops early (returns None) once that many epochs are committed.
     """
     feed = shop.product_changes
-    lo, hi = feed.agg(F.min("batch_id"), F.max("batch_id")).first()
-    width = batches_per_epoch or ((hi - lo + 1) if lo is not None else 1)
-    epochs = 0 if lo is None else (hi - lo) // width + 1
-    current, audits, rejects = shop.products, [], []
-    for epoch in range(epochs):
-        epoch_dir = f"{folder}/epoch-{epoch:06d}"
-        if max_epochs is not None and epoch >= max_epochs \
-                and not table_exists(spark, f"{epoch_dir}/_commit"):
+    lo, hi, requests = feed.agg(F.min("batch_id"), F.max("batch_id"), F.count("batch_id")).first()
+    width = batches_per_epoch or max(1, (hi - lo + 1) * EPOCH_REQUESTS // requests if requests else 1)
+    start = _state(shop.products)
+    epochs = _finished(spark, folder, feed, start)
+    attempts, after = [e["attempt"] for e in epochs], epochs[-1]["last"] if epochs else None
+    while requests and (after is None or after < hi):
+        if max_epochs is not None and len(attempts) >= max_epochs:
             return None
-        first = lo + epoch * width
-        part = feed.where(F.col("batch_id").between(first, first + width - 1))
-
-        def apply(attempt: str, current: DataFrame = current, part: DataFrame = part) -> None:
-            result = changes.replay(current, part, shop.product_logs)
-            result.snapshot.write.parquet(f"{attempt}/products")
-            result.audit_entries().write.parquet(f"{attempt}/audit")
-            result.rejected.write.parquet(f"{attempt}/rejected")
-            result.release()
-
-        attempt = write_once(epoch_dir, spark, apply)
-        current = spark.read.schema(TYPED["products"]).parquet(f"{attempt}/products")
-        audits.append(f"{attempt}/audit")
-        rejects.append(f"{attempt}/rejected")
-    snapshot = write_once(f"{folder}/final-products", spark, current.write.parquet)
-    return ReplayOutput(snapshot=snapshot, audit=audits, rejected=rejects)
+        last = min(hi, (lo if after is None else after + 1) + width - 1)
+        part = _between(feed, after, last)
+        current = (spark.read.schema(TYPED["products"]).parquet(f"{attempts[-1]}/products")
+                   if attempts else shop.products)
+        attempt = f"{folder}/epoch-{len(attempts):06d}-{uuid.uuid4().hex[:12]}"
+        result = changes.replay(current, part, shop.product_logs)
+        result.snapshot.write.parquet(f"{attempt}/products")
+        result.audit_entries().write.parquet(f"{attempt}/audit")
+        result.rejected.write.parquet(f"{attempt}/rejected")
+        result.release()
+        record = (attempts[-1] if attempts else start, after, last, _state(part), attempt)
+        spark.createDataFrame([record], EPOCH).coalesce(1).write.mode("append").parquet(f"{folder}/epochs")
+        attempts, after = [*attempts, attempt], last
+    snapshot = (f"{attempts[-1]}/products" if attempts
+                else write_once(f"{folder}/unchanged-products", spark, shop.products.write.parquet))
+    return ReplayOutput(snapshot=snapshot, audit=[f"{a}/audit" for a in attempts],
+                        rejected=[f"{a}/rejected" for a in attempts])
+
+
+def open_run(spark: SparkSession, root: str) -> str:
+    """The folder of the last replay of ``root`` if that was stopped, else a new one."""
+    name = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    runs = (f"{shared_root(spark)}/vitrina/replay-{name}/run-{n:06d}" for n in itertools.count())
+    return next(run for run in runs if not table_exists(spark, f"{run}/finished"))
 
 
 def replayed_shop(spark: SparkSession, root: str) -> Shop:
@@ -152,19 +200,19 @@ def apply_change_batches_job(spark: SparkSession, root: str,
                              folder: str | None = None) -> DataFrame:
     """Replay the whole feed; write snapshot, audit log and rejects; return the snapshot.
 
-    Pass the ``folder`` of an earlier, stopped run (and the same
-    ``batches_per_epoch``) to resume it at its first unfinished epoch;
-    without one, a new folder is used.
+    A run that was stopped is taken up where it stopped.  Pass the ``folder`` of
+    a finished one to replay only what its feed has gained since.
     """
     shop = load_shop(spark, root)
-    folder = folder or new_run_folder(spark, "replay")
+    folder = folder or open_run(spark, root)
     out = replay_in_epochs(spark, shop, folder, batches_per_epoch)
     raw_logs = spark.read.schema(AUDIT_ENTRY).parquet(f"{root.rstrip('/')}/product_logs.parquet")
     logs = reduce(DataFrame.unionByName, [raw_logs, *(spark.read.parquet(p) for p in out.audit)])
-    write_once(f"{folder}/product_logs", spark, logs.write.parquet)
+    write_once(f"{out.snapshot}-log", spark, logs.write.parquet)
     if out.rejected:
         rejected = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in out.rejected])
-        write_once(f"{folder}/rejected", spark, rejected.write.parquet)
+        write_once(f"{out.snapshot}-rejected", spark, rejected.write.parquet)
+    spark.range(1).write.mode("ignore").parquet(f"{folder}/finished")
     return spark.read.schema(TYPED["products"]).parquet(out.snapshot)
 
 
@@ -191,18 +239,18 @@ def revenue_by_month_after_changes_job(spark: SparkSession, root: str) -> DataFr
 _REQUESTS = """(SELECT DISTINCT * FROM product_changes)"""
 
 _CHECKED = f"""
-SELECT * REPLACE (TRY_CAST(price AS DECIMAL(18,2)) AS price), CASE
+SELECT * REPLACE (TRY_CAST(r.price AS DECIMAL(18,2)) AS price), CASE
     WHEN article IS NULL THEN 'missing_article'
     WHEN product_name IS NULL THEN 'missing_name'
-    WHEN TRY_CAST(price AS DECIMAL(18,2)) IS NULL THEN 'missing_price'
+    WHEN r.price IS NULL THEN 'missing_price'
     WHEN quantity_in_stock IS NULL THEN 'missing_stock'
-    WHEN TRY_CAST(price AS DECIMAL(18,2)) NOT BETWEEN 0 AND 10000000 THEN 'price_range'
+    WHEN r.price NOT BETWEEN 0 AND 10000000 THEN 'price_range'
     WHEN discount IS NOT NULL AND discount NOT BETWEEN 0 AND 100 THEN 'discount_range'
     WHEN quantity_in_stock NOT BETWEEN 0 AND 100000 THEN 'stock_range'
     WHEN warranty_months IS NOT NULL AND warranty_months NOT BETWEEN 0 AND 120
         THEN 'warranty_range'
     END AS reject_reason
-FROM {_REQUESTS} WHERE change_type IN ('insert', 'update')
+FROM {_REQUESTS} r WHERE change_type IN ('insert', 'update')
 """
 
 VALIDATE_CHANGES_SQL = f"SELECT seq, batch_id, change_type, article, reject_reason FROM ({_CHECKED})"

@@ -23,7 +23,7 @@ def load_shop_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_constraints_job(spark: SparkSession, root: str) -> DataFrame:
-    """Constraint violations of the ten shop tables as stored."""
+    """Constraint violations of the eleven shop tables as stored."""
     tables = {name: read_raw(spark, root, name) for name in constraints.CHECKED_TABLES}
     return constraints.check_constraints(tables)
 

@@ -57,6 +57,8 @@ RAW = {
                              ("manufacturer_name", StringType())),
     "suppliers": _schema(("supplier_id", LongType()), ("supplier_name", StringType())),
     "products": _schema(*_product_fields(DoubleType())),
+    "pickup_points": _schema(("point_id", LongType()), ("address", StringType()),
+                             ("work_hours", StringType()), ("phone", StringType())),
     "shop_orders": _schema(("order_id", StringType()), ("order_date", StringType()),
                            ("delivery_date", StringType()), ("point_id", LongType()),
                            ("user_id", LongType()), ("receive_code", LongType()),
@@ -79,7 +81,8 @@ RAW = {
                               ("as_guest", BooleanType())),
 }
 
-TABLES = list(RAW)
+# The tables every shop has.  The list of pickup points is read where it is needed.
+TABLES = [name for name in RAW if name != "pickup_points"]
 
 TYPED = dict(RAW)
 TYPED["products"] = _schema(*_product_fields(MONEY))
@@ -92,11 +95,12 @@ TYPED["product_logs"] = _schema(("log_id", LongType()), ("action", StringType())
                                 ("product_name", StringType()),
                                 ("user_name", StringType()), ("details", StringType()),
                                 ("action_time", TimestampNTZType()))
-TYPED["product_changes"] = _schema(("seq", LongType()), ("batch_id", LongType()),
-                                   ("change_type", StringType()),
-                                   *_product_fields(DoubleType()),
-                                   ("user_name", StringType()), ("role", StringType()),
-                                   ("action_time", TimestampNTZType()))
+
+# Typed copies as written.  While loaded, requests keep their price as it was
+# sent, because the form's limits hold for that and not for the rounded price.
+WRITTEN = dict(TYPED)
+WRITTEN["product_changes"] = _schema(*[
+    (f.name, MONEY if f.name == "price" else f.dataType) for f in RAW["product_changes"]])
 
 # The audit log as the catalog jobs append to it: action_time stays text, as
 # the shop's application writes it.

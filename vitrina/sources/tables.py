@@ -1,9 +1,10 @@
-"""Loading the twelve shop tables with fixed types.
+"""Loading the shop tables with fixed types.
 
 Each table is read from ``{root}/{name}.parquet`` with its raw schema, never
 inferred, and converted to its typed form:
 
-* ``price`` becomes an exact ``decimal(18,2)`` in products and the change feed;
+* ``price`` becomes an exact ``decimal(18,2)`` in products, and in the change feed
+  once it is written (loaded requests keep the price as sent, to be checked);
 * ``order_date`` and ``delivery_date`` become dates when their first ten
   characters are a real ``yyyy-MM-dd`` date, else NULL;
 * ``product_logs.action_time`` becomes a timestamp without zone when the text
@@ -24,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_prefix, strict_datetime
-from .schemas import MONEY, RAW, TABLES, TYPED
+from .schemas import MONEY, RAW, TABLES, TYPED, WRITTEN
 
 
 class Shop:
@@ -49,7 +50,7 @@ class Shop:
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name not in TABLES:
+        if name.startswith("_") or name not in self._sources:
             raise AttributeError(name)
         return self.table(name)
 
@@ -107,8 +108,8 @@ def load_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def load_shop(spark: SparkSession, root: str) -> Shop:
-    """All twelve typed tables from ``root``."""
-    return Shop({name: partial(load_table, spark, root, name) for name in TABLES})
+    """All typed tables from ``root``."""
+    return Shop({name: partial(load_table, spark, root, name) for name in RAW})
 
 
 def write_shop(shop: Shop, folder: str) -> dict[str, str]:
@@ -120,6 +121,8 @@ def write_shop(shop: Shop, folder: str) -> dict[str, str]:
     written = {}
     for name, frame in shop.items():
         path = f"{folder.rstrip('/')}/{name}"
+        frame = frame.select([F.col(f.name).try_cast(f.dataType).alias(f.name)
+                              for f in WRITTEN[name]])
         frame.write.mode("errorifexists").parquet(path)
         written[name] = path
     return written
@@ -127,5 +130,5 @@ def write_shop(shop: Shop, folder: str) -> dict[str, str]:
 
 def read_written_shop(spark: SparkSession, written: dict[str, str]) -> Shop:
     """A shop read back from the typed copies made by ``write_shop``."""
-    return Shop({name: partial(spark.read.schema(TYPED[name]).parquet, path)
+    return Shop({name: partial(spark.read.schema(WRITTEN[name]).parquet, path)
                  for name, path in written.items()})
