@@ -8,7 +8,7 @@ repeat them.  Reports with a total order are compared row by row.
 import pytest
 
 from conftest import data_root, duck, rows_of, sql_rows
-from vitrina.plans import access, catalog, changes, reports, tables
+from vitrina.plans import access, catalog, changes, clients, reports, sales, tables
 
 ORDERED = [
     (reports.revenue_by_month_job, reports.REVENUE_BY_MONTH_SQL),
@@ -39,6 +39,9 @@ UNORDERED = [
     (changes.update_products_job, changes.UPDATE_PRODUCTS_SQL),
     (changes.delete_products_job, changes.DELETE_PRODUCTS_SQL),
     (changes.diff_products_job, changes.DIFF_PRODUCTS_SQL),
+    (sales.sales_at_past_prices_job, sales.SALES_AT_PAST_PRICES_SQL),
+    (sales.bought_together_job, sales.BOUGHT_TOGETHER_SQL),
+    (clients.client_spend_ranks_job, clients.CLIENT_SPEND_RANKS_SQL),
 ]
 
 DATA_SETS = ["sf0.01", "odd"]

@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 from datetime import datetime
 
-from .plans import access, catalog, changes, reports, streams, tables
+from .plans import access, catalog, changes, clients, reports, sales, streams, tables
 from .session import build_session
 from .sources.csv_export import REPORT_LABELS, export_csv
 
@@ -58,6 +58,15 @@ JOBS = {
     "revenue_by_month_after_changes": changes.revenue_by_month_after_changes_job,
     "stream_product_changes": streams.stream_product_changes_job,
     "stream_login_attempts": streams.stream_login_attempts_job,
+    "sales_at_past_prices": sales.sales_at_past_prices_job,
+    "clean_sales": sales.clean_sales_job,
+    "pickup_orders": sales.pickup_orders_job,
+    "bought_together": sales.bought_together_job,
+    "catalog_versions": changes.catalog_versions_job,
+    "client_spend_ranks": clients.client_spend_ranks_job,
+    "clients_per_period": clients.clients_per_period_job,
+    "similar_product_names": catalog.similar_product_names_job,
+    "sales_totals_kept_current": streams.sales_totals_kept_current_job,
 }
 
 

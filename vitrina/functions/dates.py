@@ -34,3 +34,15 @@ def month_text(day: Column) -> Column:
 def seconds_text(ts: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd HH:mm:ss``, fractions of a second dropped."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+
+
+def plain_date(text: Column) -> Column:
+    """The date that ``date_prefix`` finds, or that the whole text clearly means, else NULL.
+
+    Accepted besides ``yyyy-MM-dd`` are ``dd.MM.yyyy``, ``yyyy/MM/dd`` and
+    ``yyyy-M-d`` without padding, if the calendar has that day.
+    """
+    dotted = F.regexp_replace(text, r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
+    dashed = F.regexp_replace(dotted, r"^([0-9]{4})/([0-9]{2})/([0-9]{2})\z", "$1-$2-$3")
+    unpadded = text.rlike(r"^[0-9]{4}-[1-9][0-9]?-[1-9][0-9]?\z")
+    return F.coalesce(date_prefix(text), F.when((dashed != text) | unpadded, dashed.try_cast("date")))

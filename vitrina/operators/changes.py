@@ -38,7 +38,7 @@ from ..functions.money import price_text, value_text
 from ..session import shared_root
 from ..sources.schemas import MONEY, PRODUCT_COLUMNS, PRODUCT_VALUE_COLUMNS
 from .access import permission_columns
-from .sequence import DEFAULT_BUCKET_WIDTH, in_ranges, last_before
+from .sequence import DEFAULT_BUCKET_WIDTH, in_ranges, last_before, numbered
 
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 
@@ -123,6 +123,7 @@ class Replay:
     """
 
     snapshot: DataFrame | None  # the final catalog, product columns
+    steps: DataFrame         # article, batch_id, values: what each batch left of it (NULL: nothing)
     outcomes: Callable[[], DataFrame]
     applied_edits: Callable[[DataFrame], DataFrame]
     base_log_id: Column      # the largest existing log id (a scalar subquery)
@@ -294,6 +295,9 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
         products.join(final.select("article"), "article", "left_anti")
         .select(PRODUCT_COLUMNS).unionByName(touched.select(PRODUCT_COLUMNS)))
 
+    steps = ops.where("effective").groupBy(*keys, F.expr("pos div 3").alias("batch_id")).agg(
+        F.max_by(F.col("op_values"), F.col("pos")).alias("values"))
+
     # Each request's outcome, from its operation's state before the batch.
     def outcomes() -> DataFrame:
         state = ops.select(*keys, "pos", "present_before", "op_seq", "values_before")
@@ -321,10 +325,40 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
 
     base = (product_logs.select(F.max("log_id")).scalar() if product_logs is not None
             else F.lit(0).cast("bigint"))
-    return Replay(snapshot=snapshot, outcomes=outcomes, applied_edits=applied_edits,
+    return Replay(snapshot=snapshot, steps=steps, outcomes=outcomes, applied_edits=applied_edits,
                   base_log_id=base, cached=kept)
 
 
+def catalog_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of every product under the change feed, with the batches that began and ended it.
+
+    A version is an article's unbroken stay with the same values.  from_batch is
+    NULL for what ``products`` holds, to_batch for what is current after the feed.
+    States are numbered per article over ranges of the table, so the history of
+    an often edited article is compared by many tasks, each state with the next.
+    """
+    steps = replay(products, changes).steps
+    touched = products.join(steps.select("article").distinct(), "article", "left_semi")
+    begun = touched.select("article", F.lit(None).cast("bigint").alias("batch_id"), _values().alias("values"))
+
+    def beside(states: DataFrame, shift: int, *wanted: Column) -> DataFrame:
+        """``states`` with values of the article's next state, or of the one before (``shift`` 1)."""
+        other = states.select("article", (F.col("place") + shift).alias("place"), *wanted)
+        return states.join(other, ["article", "place"], "left")
+
+    states = beside(numbered(begun.unionByName(steps), "article", "batch_id"), 1, F.col("values").alias("before"))
+    # The first state differs from nothing, unless it is itself nothing.
+    changed = states.where((F.col("place") == 0) | ~F.col("values").eqNullSafe(F.col("before")))
+    versions = beside(numbered(changed.select("article", "batch_id", "values"), "article", "batch_id"), -1,
+                      F.col("batch_id").alias("to_batch")).where(F.col("values").isNotNull())
+    found = versions.select("article", "values.*", F.col("batch_id").alias("from_batch"), "to_batch")
+    nothing = F.lit(None).cast("bigint")
+    untouched = products.join(steps.select("article").distinct(), "article", "left_anti") \
+        .withColumns({"from_batch": nothing, "to_batch": nothing})
+    columns = [*PRODUCT_COLUMNS, "from_batch", "to_batch"]
+    return untouched.select(columns).unionByName(found.select(columns))
+
+
 def single_batch(changes: DataFrame, change_type: str) -> DataFrame:
     """The requests of one kind, treated as one batch."""
     return (changes.where(F.col("change_type") == change_type)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.text import HIGHLIGHT_CLOSE, HIGHLIGHT_OPEN, search_needle
-from ..operators import catalog
+from ..operators import catalog, names
 from ..sources.tables import load_shop
 
 # The search text and manufacturer filter the catalog jobs run with.
@@ -38,6 +38,10 @@ def catalog_badges_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalog_badges(load_shop(spark, root).products)
 
 
+def similar_product_names_job(spark: SparkSession, root: str) -> DataFrame:
+    return names.similar_product_names(load_shop(spark, root).products)
+
+
 def catalog_cards_job(spark: SparkSession, root: str) -> DataFrame:
     return catalog.catalog_cards(load_shop(spark, root), SEARCH_TEXT)
 

@@ -216,6 +216,11 @@ def apply_change_batches_job(spark: SparkSession, root: str,
     return spark.read.schema(TYPED["products"]).parquet(out.snapshot)
 
 
+def catalog_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    return changes.catalog_versions(shop.products, shop.product_changes)
+
+
 def rejected_changes_job(spark: SparkSession, root: str) -> DataFrame:
     shop = load_shop(spark, root)
     return changes.replay(shop.products, shop.product_changes).rejected

@@ -85,6 +85,14 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def written_once(folder: str, spark: SparkSession) -> str | None:
+    """Where the finished result under ``folder`` is, or None if there is none yet."""
+    record = f"{folder}/_commit"
+    if not table_exists(spark, record):
+        return None
+    return spark.read.schema("attempt string").parquet(record).agg({"attempt": "min"}).first()[0]
+
+
 def write_once(folder: str, spark: SparkSession, build: Callable[[str], None]) -> str:
     """The finished result under ``folder``; built now unless an earlier run has done so.
 
@@ -92,10 +100,10 @@ def write_once(folder: str, spark: SparkSession, build: Callable[[str], None]) -
     then names the attempt, so what a stopped run left behind, of the result
     or of the record, is neither read nor in the way.
     """
-    record = f"{folder}/_commit"
-    if not table_exists(spark, record):
-        attempt = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
-        build(attempt)
-        spark.createDataFrame([(attempt,)], "attempt string").coalesce(1) \
-            .write.mode("append").parquet(record)
-    return spark.read.schema("attempt string").parquet(record).agg({"attempt": "min"}).first()[0]
+    if done := written_once(folder, spark):
+        return done
+    attempt = f"{folder}/attempt-{uuid.uuid4().hex[:12]}"
+    build(attempt)
+    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1) \
+        .write.mode("append").parquet(f"{folder}/_commit")
+    return written_once(folder, spark)
