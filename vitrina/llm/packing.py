@@ -26,8 +26,8 @@ from vitrina.llm.textbytes import LOWER, WHITE_SPACE, blocks, distinct, mix, spa
 
 SEQUENCE_TOKENS, END_OF_TEXT = 4096, 2
 DIMENSIONS, BITS = 3, 12
-#: Documents that show where to cut the curve, about; words a task remembers at most.
-SAMPLE_ROWS, KNOWN_WORDS = 2_000, 2_000_000
+#: Documents per range that show where to cut the curve, about; words a task remembers at most.
+SAMPLE_ROWS, KNOWN_WORDS = 100, 2_000_000
 
 ALNUM = np.zeros(256, bool)
 ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
@@ -41,7 +41,7 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
@@ -60,7 +60,17 @@ class WordTokenizer:
         counts = self.counts[at]
         sums = np.concatenate(([0], np.cumsum(counts)))
         places = np.arange(sums[-1]) + np.repeat(self.starts[at] - sums[:-1], counts)
-        return self.ids[places], sums[first]
+        ids, first = self.ids[places], sums[first]
+        special = [i for i, text in enumerate(column.to_pylist()) if text and any(token in text for token in self.special)]
+        return self.whole(column, special, ids, first) if special else (ids, first)
+
+    def whole(self, column: pa.Array, rows: list[int], ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``encode``'s result with these rows tokenised as whole texts: the strings of special tokens in them reach across words."""
+        self.tokenizer.encode_special_tokens = False
+        texts = np.split(ids, first[1:-1])
+        for row, encoded in zip(rows, self.tokenizer.encode_batch_fast(column.take(pa.array(rows)).to_pylist(), add_special_tokens=False), strict=True):
+            texts[row] = np.array(encoded.ids, ids.dtype)
+        return np.concatenate(texts), np.cumsum([0, *map(len, texts)])
 
     def learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray) -> None:
         """Tokenise the words that aren't known yet."""
@@ -72,7 +82,7 @@ class WordTokenizer:
         new = order[self.keys[near] != hashes[order]] if len(self.keys) else order
         if not len(new):
             return
-        raw = data.tobytes()
+        raw, self.tokenizer.encode_special_tokens = data.tobytes(), True
         encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)], add_special_tokens=False)
         ids = [e.ids for e in encoded]
         counts = np.array([len(i) for i in ids])
@@ -141,19 +151,19 @@ def pack(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> Data
 
     ``tokenizer`` is the path of a tokenizer file, the same on every machine. A document is its tokens and the
     end-of-text token, so null and empty texts are that one token. Sequences hold ``length`` tokens, or a smaller
-    power of two at the end of a range; none needs padding. ids are 32-bit little-endian. Repeated rows are packed
+    power of two at the end of a range; none needs padding. Strings of the tokenizer's special tokens get their ids. ids are 32-bit little-endian. Repeated rows are packed
     like any others, and so are rows without a doc_id. ``length`` is a power of two.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = min(1.0, SAMPLE_ROWS / max(docs.count(), 1))
+    share = min(1.0, SAMPLE_ROWS * partitions / max(docs.count(), 1))
     sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     weighed = tokenised(sample, tokenizer).select("place", F.length("ids").alias("bytes")).toArrow().sort_by("place")
     reach = np.cumsum(weighed.column("bytes").to_numpy())
     cuts = distinct(weighed.column("place").to_numpy()[np.searchsorted(reach, reach[-1] * np.arange(1, partitions) / partitions)]) if len(reach) else np.empty(0, np.int64)
 
-    part = F.size(F.filter(F.lit(cuts.tolist()).cast("array<bigint>"), lambda c: c <= F.col("place")))
+    part = F.size(F.filter(F.lit(cuts.tolist()).cast("array<bigint>"), lambda c: c <= F.col("place")))  # each range is a task of its own
     rows = tokenised(docs, tokenizer).withColumn("part", part)
-    rows = rows.repartition(partitions, "part").sortWithinPartitions("part", "place", "doc_id")
+    rows = rows.repartitionById(partitions, "part").sortWithinPartitions("part", "place", "doc_id")
     kind = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
