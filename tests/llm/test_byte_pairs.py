@@ -31,12 +31,13 @@ def test_every_token_is_what_its_own_bytes_merge_to():
 def test_ids_equal_those_of_the_library(spark, library, monkeypatch):
     texts = [None, "", " ", "\r\n \t x", "a" * 999, "!" * 30_000, "<|endoftext|>", "It's we'll DON'T", "ab ab ab " * 20_000, *random_texts(3000)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)] + [(None, "x", "x"), (3, "again", "x")], "doc_id bigint, text string, ids string")
-    rows = byte_pairs.encode(docs, RANKS).withColumn("bytes", byte_pairs.decoded("ids", RANKS)).collect()
+    encoded = byte_pairs.encode(docs, RANKS)
+    rows = byte_pairs.decode(encoded.withColumn("kept", encoded.ids), RANKS).collect()
     assert len(rows) == len(texts) + 2
     for row in rows:
         if row.doc_id not in (None, 3):
             text = texts[row.doc_id] or ""
-            assert row.ids == library.encode_ordinary(text) and bytes(row.bytes) == text.encode()
+            assert row.kept == library.encode_ordinary(text) and bytes(row.bytes) == text.encode()
 
 
 def test_a_process_that_forgets_its_words(library, monkeypatch):

@@ -17,18 +17,16 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from vitrina.llm.textbytes import blocks
 
 #: How texts split into words: English contractions, then runs of letters, of numbers, of other marks, and white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words that a process remembers at most.
-KNOWN_WORDS = 600_000
+#: Words that a process remembers at most; rows that it decodes at a time.
+KNOWN_WORDS, DECODED_ROWS = 400_000, 500
 
 
 @functools.lru_cache(1)
@@ -147,12 +145,17 @@ def encode(docs: DataFrame, ranks: str, pattern: str = WORDS) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(over, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
-def decoded(ids: str | Column, ranks: str) -> Column:
-    """The bytes that a column of token ids stands for; null ids give none, and an id without a token is an error."""
-    def over(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def decode(encoded: DataFrame, ranks: str) -> DataFrame:
+    """``encoded`` with ``bytes``, what its token ids stand for, in place of ``ids``. Null ids give no bytes; an id without a token is an error."""
+    others = [c for c in encoded.columns if c != "ids"]
+
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = tokens_of(ranks).__getitem__
         for batch in batches:
-            yield pd.Series([b"" if own is None else b"".join(map(token, own.tolist())) for own in batch], dtype=object)
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                rows = batch.slice(at, DECODED_ROWS)
+                texts = [b"".join(map(token, ids.values.to_numpy().tolist() if ids.is_valid else ())) for ids in rows.column("ids")]
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in others), pa.array(texts, pa.binary())], [*others, "bytes"])
 
-    over.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(over, "binary")(ids)
+    kinds = ", ".join(f"`{c}` {encoded.schema[c].dataType.simpleString()}" for c in [*others])
+    return encoded.select(*others, "ids").mapInArrow(over, f"{kinds}, bytes binary")

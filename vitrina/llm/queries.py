@@ -112,9 +112,9 @@ def byte_tokens_job(spark: SparkSession, root: str, ranks: str | None = None) ->
     """The digests of each document's byte-level token ids and of the bytes that they decode to."""
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return byte_pairs.encode(table(spark, root, "documents"), ranks).select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(byte_pairs.decoded("ids", ranks), 256).alias("decoded_sha256"))
+    encoded = byte_pairs.encode(table(spark, root, "documents"), ranks).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), "ids")
+    return byte_pairs.decode(encoded, ranks).select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
 
 
 def divergence_job(spark: SparkSession, root: str) -> DataFrame:
