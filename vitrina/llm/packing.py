@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ from vitrina.llm.textbytes import LOWER, WHITE_SPACE, blocks, distinct, mix, spa
 SEQUENCE_TOKENS, END_OF_TEXT = 4096, 2
 DIMENSIONS, BITS = 3, 12
 #: Documents per range that show where to cut the curve, about; words a task remembers at most.
-SAMPLE_ROWS, KNOWN_WORDS = 100, 2_000_000
+SAMPLE_ROWS, KNOWN_WORDS = 100, 500_000
+WORDS_AT_ONCE = 2_000
 
 ALNUM = np.zeros(256, bool)
 ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
@@ -61,7 +63,7 @@ class WordTokenizer:
         sums = np.concatenate(([0], np.cumsum(counts)))
         places = np.arange(sums[-1]) + np.repeat(self.starts[at] - sums[:-1], counts)
         ids, first = self.ids[places], sums[first]
-        special = [i for i, text in enumerate(column.to_pylist()) if text and any(token in text for token in self.special)]
+        special = sorted({i for token in self.special for i in pc.indices_nonzero(pc.match_substring(column, token)).to_pylist()})
         return self.whole(column, special, ids, first) if special else (ids, first)
 
     def whole(self, column: pa.Array, rows: list[int], ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,8 +85,10 @@ class WordTokenizer:
         if not len(new):
             return
         raw, self.tokenizer.encode_special_tokens = data.tobytes(), True
-        encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in zip(starts[new].tolist(), ends[new].tolist(), strict=True)], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
+        words, ids = list(zip(starts[new].tolist(), ends[new].tolist(), strict=True)), []
+        for k in range(0, len(words), WORDS_AT_ONCE):  # what the tokenizer says about a word takes much more room than its ids
+            encoded = self.tokenizer.encode_batch_fast([raw[a:b].decode() for a, b in words[k : k + WORDS_AT_ONCE]], add_special_tokens=False)
+            ids += [e.ids for e in encoded]
         counts = np.array([len(i) for i in ids])
         keys = np.concatenate((self.keys, hashes[new]))
         places = np.concatenate((self.starts, len(self.ids) + np.cumsum(counts) - counts))
