@@ -10,20 +10,43 @@ square of a name's length for two typos.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_space
 
 
-def with_cuts(texts: Column) -> Column:
-    """The texts of an array, and each of them with any one character taken out."""
-    def cut(text: Column) -> Column:
-        places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
-        return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1),
-                                                      F.substring(text, i + 1, F.length(text))))
+def cuts_of(text: str, most: int) -> set[str]:
+    """``text`` and all that is left of it after taking out up to ``most`` characters."""
+    found = new = {text}
+    for _ in range(most):
+        new = {cut[:i] + cut[i + 1:] for cut in new for i in range(len(cut))}
+        found = found | new
+    return found
+
+
+def indexed(names: DataFrame, max_typos: int) -> DataFrame:
+    """``(one, cut)``: each name's hash with the hash of each of its cuts.
+
+    A name has hundreds of cuts.  Python makes them many times faster than
+    nested array functions, which Spark interprets element by element.
+    """
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for one, name in zip(*(batch.column(c).to_pylist() for c in ("one", "name")), strict=True):
+                cuts = [int.from_bytes(hashlib.blake2b(c.encode(), digest_size=8).digest(), "little", signed=True)
+                        for c in cuts_of(name, max_typos)]
+                yield pa.RecordBatch.from_pydict({"one": pa.array([one] * len(cuts), pa.int64()),
+                                                  "cut": pa.array(cuts, pa.int64())})
 
-    return F.array_distinct(F.concat(texts, F.flatten(F.transform(texts, cut))))
+    # A few names give a lot of work, so they are spread whatever their size.
+    tasks = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (names.select(F.xxhash64("name").alias("one"), "name").repartition(tasks, "name")
+            .mapInArrow(over, "one bigint, cut bigint"))
 
 
 def similar_product_names(products: DataFrame, max_typos: int = 2) -> DataFrame:
@@ -35,11 +58,8 @@ def similar_product_names(products: DataFrame, max_typos: int = 2) -> DataFrame:
     named = products.where(F.col("product_name").isNotNull() & F.col("article").isNotNull()) \
         .select(F.lower(strip_space(F.col("product_name"))).alias("name"), "article")
     names = named.groupBy("name").agg(F.array_sort(F.collect_list("article")).alias("articles"))
-    cuts = F.array(F.col("name"))
-    for _ in range(max_typos):
-        cuts = with_cuts(cuts)
     # Names and cuts travel as hashes; the names themselves decide in the end.
-    index = names.select(F.xxhash64("name").alias("one"), F.explode(F.transform(cuts, lambda c: F.xxhash64(c))).alias("cut"))
+    index = indexed(names, max_typos)
     met = (index.join(index.withColumnRenamed("one", "two"), "cut").where("one < two")
            .select("one", "two").distinct())
     one, two = (names.select(F.xxhash64("name").alias(c), F.col("name").alias(f"{c}_name")) for c in ("one", "two"))
