@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import strip_space
+from ..session import new_run_folder
 
 
 def cuts_of(text: str, most: int) -> set[str]:
@@ -59,7 +60,13 @@ def similar_product_names(products: DataFrame, max_typos: int = 2) -> DataFrame:
         .select(F.lower(strip_space(F.col("product_name"))).alias("name"), "article")
     names = named.groupBy("name").agg(F.array_sort(F.collect_list("article")).alias("articles"))
     # Names and cuts travel as hashes; the names themselves decide in the end.
-    index = indexed(names, max_typos)
+    spark, folder = products.sparkSession, new_run_folder(products.sparkSession, "name-cuts")
+    indexed(names, max_typos).write.parquet(folder)
+    index = spark.read.parquet(folder)
+    # Nearly all cuts belong to one name only; the others are few, and so are their names.
+    shared = (index.groupBy("cut").agg(F.min("one").alias("least"), F.max("one").alias("most"))
+              .where("least < most").select("cut"))
+    index = index.join(shared, "cut", "left_semi")
     met = (index.join(index.withColumnRenamed("one", "two"), "cut").where("one < two")
            .select("one", "two").distinct())
     one, two = (names.select(F.xxhash64("name").alias(c), F.col("name").alias(f"{c}_name")) for c in ("one", "two"))
