@@ -67,6 +67,7 @@ JOBS = {
     "clients_per_period": clients.clients_per_period_job,
     "similar_product_names": catalog.similar_product_names_job,
     "sales_totals_kept_current": streams.sales_totals_kept_current_job,
+    "stream_login_alerts": streams.stream_login_alerts_job,
 }
 
 

@@ -135,3 +135,36 @@ def failed_logins(attempts: DataFrame, users: DataFrame, roles: DataFrame) -> Da
             .agg(F.sum("n").alias("attempts"), F.sum("rejected").alias("rejected"),
                  ordered.alias("parts"))
             .select("login", "attempts", "rejected", longest["most"].alias("longest_run")))
+
+
+def rejection_runs(attempts: DataFrame, run: int = 3, pause_days: int = 30) -> DataFrame:
+    """The attempt that makes each run of rejections ``run`` long (2 or more), with the run's start.
+
+    ``attempts`` holds ``login, attempt_time, attempt_id, rejected``.  An accepted
+    attempt ends a run, and so do more than ``pause_days`` times 24 hours without
+    an attempt.  Only ``run`` earlier attempts matter to each, so attempts are
+    sorted into ranges, and a login under attack is searched by many tasks.  The
+    first and last few of a login in every range are then looked at once more,
+    across ranges.
+    """
+    pause = F.make_dt_interval(F.lit(pause_days))
+
+    def search(rows: DataFrame, part: str, found: str) -> DataFrame:
+        order = Window.partitionBy(part, "login").orderBy("attempt_time", "attempt_id")
+        goes_on = (F.col("rejected") & F.lag("rejected").over(order)
+                   & (F.col("attempt_time") <= F.lag("attempt_time").over(order) + pause))
+        begins = ~F.lag("goes_on", run - 1).over(order)
+        unbroken = F.min("goes_on").over(order.rowsBetween(2 - run, 0))
+        return rows.withColumn("goes_on", F.coalesce(goes_on, F.lit(False))).withColumns({
+            found: F.when(begins & unbroken, F.lag("attempt_time", run - 1).over(order)),
+            "at_edge": F.lag("login", run).over(order).isNull() | F.lead("login", run).over(order).isNull(),
+            "at_start": F.lag("login", run).over(order).isNull()})
+
+    ranged = in_ranges(attempts.select("login", "attempt_time", "attempt_id", "rejected"),
+                       "login", "attempt_time", "attempt_id")
+    inner = search(ranged, "range", "inside").withColumns({
+        "first_few": F.col("at_start"), "part": F.when(F.col("at_edge"), -1).otherwise(F.col("range"))})
+    across = search(inner.where(F.col("at_edge") | F.col("inside").isNotNull()), "part", "across")
+    start = F.when(F.col("first_few"), F.col("across")).otherwise(F.col("inside"))
+    return across.select("attempt_id", "login", "attempt_time", start.alias("run_start")) \
+        .where(F.col("run_start").isNotNull())

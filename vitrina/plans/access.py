@@ -76,3 +76,20 @@ SELECT login, CAST(SUM(n) AS BIGINT) AS attempts, CAST(SUM(run) AS BIGINT) AS re
        MAX(run) AS longest_run
 FROM runs GROUP BY login
 """
+
+LOGIN_ALERTS_SQL = f"""
+WITH typed AS (
+    SELECT attempt_id, login, attempt_time, accepted, LAG(accepted) OVER w AS accepted_before,
+           LAG(attempt_time) OVER w AS time_before
+    FROM ({_RESOLVED}) WHERE NOT as_guest AND login IS NOT NULL
+    WINDOW w AS (PARTITION BY login ORDER BY attempt_time, attempt_id)
+), runs AS (
+    SELECT *, COUNT(*) FILTER (accepted OR accepted_before OR attempt_time > time_before + INTERVAL 720 HOUR)
+                  OVER (PARTITION BY login ORDER BY attempt_time, attempt_id) AS run
+    FROM typed
+)
+SELECT attempt_id, login, attempt_time, MIN(attempt_time) OVER w AS run_start
+FROM runs WHERE NOT accepted
+WINDOW w AS (PARTITION BY login, run)
+QUALIFY row_number() OVER (PARTITION BY login, run ORDER BY attempt_time, attempt_id) = 3
+"""
