@@ -122,7 +122,7 @@ class Replay:
     the frames here read from those checkpoints and are computed on use.
     """
 
-    snapshot: DataFrame | None  # the final catalog, product columns
+    snapshot: DataFrame      # the final catalog, product columns
     steps: DataFrame         # article, batch_id, values: what each batch left of it (NULL: nothing)
     outcomes: Callable[[], DataFrame]
     applied_edits: Callable[[DataFrame], DataFrame]
@@ -148,58 +148,48 @@ class Replay:
     def rejected(self) -> DataFrame:
         return self.requests.where(F.col("reason").isNotNull()).select(REJECT_COLUMNS)
 
-    def diffs(self) -> DataFrame:
-        return self.edits.select("seq", "article", "details")
-
     def audit_entries(self, double_entry: bool = False) -> DataFrame:
-        """Log entries of the applied changes, ids above every existing one.
-
-        Ids grow with seq: ``base + seq``, or with two entries per add and
-        edit, ``base + 2 seq - 1`` for the first and ``base + 2 seq`` for the
-        second.
-        """
+        """Log entries of the applied changes, ids above every existing one."""
         applied = self.requests.where(F.col("reason").isNull())
-        adds = applied.where(F.col("change_type") == INSERT).select(
-            "seq", F.lit(ACTION_ADD).alias("action"), "article",
-            F.col("product_name").alias("new_name"), F.col("product_name").alias("old_name"),
-            "user_name", F.lit("").alias("details"), "action_time")
+        adds = applied.where(F.col("change_type") == INSERT)
         deletes = applied.where((F.col("change_type") == DELETE)
-                                & (F.col("seq") == F.col("op_seq"))).select(
-            "seq", F.lit(ACTION_DELETE).alias("action"), "article",
-            F.col("values_before.product_name").alias("new_name"),
-            F.col("values_before.product_name").alias("old_name"),
-            "user_name", F.lit("").alias("details"), "action_time")
-        edits = self.edits.select(
-            "seq", F.lit(ACTION_EDIT).alias("action"), "article",
-            F.col("new.product_name").alias("new_name"),
-            F.col("old.product_name").alias("old_name"),
-            "user_name", "details", "action_time")
-        base = F.coalesce(self.base_log_id, F.lit(0))
-        text_time = seconds_text(F.col("action_time"))
-        if not double_entry:
-            entries = adds.unionByName(edits).unionByName(deletes)
-            return entries.select(
-                (base + F.col("seq")).alias("log_id"), "action",
-                F.col("article").alias("product_article"),
-                F.when(F.col("action") == ACTION_EDIT, F.col("old_name"))
-                .otherwise(F.col("new_name")).alias("product_name"),
-                "user_name", "details", text_time.alias("action_time"))
-        paired = adds.unionByName(edits)
-        first = paired.select(
-            (base + 2 * F.col("seq") - 1).alias("log_id"), "action",
-            F.col("article").alias("product_article"), F.col("new_name").alias("product_name"),
-            F.lit(FORM_USER).alias("user_name"), "details", text_time.alias("action_time"))
-        second = paired.select(
-            (base + 2 * F.col("seq")).alias("log_id"), "action",
-            F.col("article").alias("product_article"),
-            F.when(F.col("action") == ACTION_EDIT, F.col("old_name"))
-            .otherwise(F.col("new_name")).alias("product_name"),
-            "user_name", F.lit("").alias("details"), text_time.alias("action_time"))
-        single = deletes.select(
-            (base + 2 * F.col("seq") - 1).alias("log_id"), "action",
-            F.col("article").alias("product_article"), F.col("new_name").alias("product_name"),
-            "user_name", "details", text_time.alias("action_time"))
-        return first.unionByName(second).unionByName(single)
+                                & (F.col("seq") == F.col("op_seq"))).withColumn(
+            "product_name", F.col("values_before.product_name"))
+        return log_entries(adds, self.edits, deletes, self.base_log_id, double_entry)
+
+
+def log_entries(adds: DataFrame, edits: DataFrame, deletes: DataFrame, base_log_id: Column,
+                double_entry: bool) -> DataFrame:
+    """Audit entries of applied changes, with ids above ``base_log_id`` that grow with seq.
+
+    All three hold ``seq, article, user_name, action_time``; adds and deletes also
+    ``product_name``, edits ``old``, ``new`` and ``details``.  With ``double_entry``,
+    adds and edits give two entries: the form's user with the new name and the
+    details, then the real user with the old name and none.
+    """
+    def simple(rows: DataFrame, action: str) -> DataFrame:
+        return rows.select("seq", F.lit(action).alias("action"), "article", "user_name", "action_time",
+                           F.col("product_name").alias("new_name"), F.col("product_name").alias("old_name"),
+                           F.lit("").alias("details"))
+
+    edited = edits.select("seq", F.lit(ACTION_EDIT).alias("action"), "article", "user_name", "action_time",
+                          F.col("new.product_name").alias("new_name"),
+                          F.col("old.product_name").alias("old_name"), "details")
+    changed = simple(adds, ACTION_ADD).unionByName(edited).unionByName(simple(deletes, ACTION_DELETE))
+    entry = F.struct(F.lit(0).alias("place"), F.col("old_name").alias("name"), "user_name", "details")
+    if double_entry:
+        form = F.struct(F.lit(0).alias("place"), F.col("new_name").alias("name"),
+                        F.lit(FORM_USER).alias("user_name"), "details")
+        real = F.struct(F.lit(1).alias("place"), F.col("old_name").alias("name"), "user_name",
+                        F.lit("").alias("details"))
+        entries = F.when(F.col("action") == ACTION_DELETE, F.array(entry)).otherwise(F.array(form, real))
+        log_id = 2 * F.col("seq") - 1 + F.col("entry.place")
+    else:
+        entries, log_id = F.array(entry), F.col("seq")
+    return changed.withColumn("entry", F.explode(entries)).select(
+        (F.coalesce(base_log_id, F.lit(0)) + log_id).alias("log_id"), "action",
+        F.col("article").alias("product_article"), F.col("entry.name").alias("product_name"),
+        "entry.user_name", "entry.details", seconds_text(F.col("action_time")).alias("action_time"))
 
 
 def details_text(old: str, new: str) -> Column:
@@ -215,18 +205,15 @@ def details_text(old: str, new: str) -> Column:
 
 
 def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | None = None,
-           bucket_width: int = DEFAULT_BUCKET_WIDTH, lane: str | None = None) -> Replay:
+           bucket_width: int = DEFAULT_BUCKET_WIDTH) -> Replay:
     """Replay ``changes`` batch by batch onto ``products``.
 
     ``changes`` may be the whole feed or any subset of it; batches apply in
     ascending ``batch_id`` (and, should one batch mix kinds, inserts before
-    updates before deletes).  With ``lane``, requests with different values
-    of that column replay independently, each against ``products`` as given;
-    the outcomes and audit entries are then per lane and there is no single
-    final catalog (``snapshot`` is None).
+    updates before deletes).
     """
-    keys = [lane, "article"] if lane else ["article"]
-    op_keys = list(dict.fromkeys([*keys, "pos", "change_type"]))
+    keys = ["article"]
+    op_keys = ["article", "pos", "change_type"]
     kept: list[DataFrame] = []
     shared_root(products.sparkSession)
 
@@ -291,9 +278,8 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
     touched = final.where(F.coalesce(F.col("last_presence"), F.col("present0"))).select(
         "article", F.coalesce(F.col("last_values"), F.col("base_values")).alias("v"))
     touched = touched.select("article", *[F.col(f"v.{c}").alias(c) for c in PRODUCT_VALUE_COLUMNS])
-    snapshot = None if lane else (
-        products.join(final.select("article"), "article", "left_anti")
-        .select(PRODUCT_COLUMNS).unionByName(touched.select(PRODUCT_COLUMNS)))
+    snapshot = (products.join(final.select("article"), "article", "left_anti")
+                .select(PRODUCT_COLUMNS).unionByName(touched.select(PRODUCT_COLUMNS)))
 
     steps = ops.where("effective").groupBy(*keys, F.expr("pos div 3").alias("batch_id")).agg(
         F.max_by(F.col("op_values"), F.col("pos")).alias("values"))
@@ -323,8 +309,7 @@ def replay(products: DataFrame, changes: DataFrame, product_logs: DataFrame | No
         return edits.withColumn("details", details_text("old", "new")).select(
             "seq", "batch_id", "article", "old", "new", "details", "user_name", "action_time")
 
-    base = (product_logs.select(F.max("log_id")).scalar() if product_logs is not None
-            else F.lit(0).cast("bigint"))
+    base = _last_log_id(product_logs) if product_logs is not None else F.lit(0).cast("bigint")
     return Replay(snapshot=snapshot, steps=steps, outcomes=outcomes, applied_edits=applied_edits,
                   base_log_id=base, cached=kept)
 
@@ -359,10 +344,8 @@ def catalog_versions(products: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.select(columns).unionByName(found.select(columns))
 
 
-def single_batch(changes: DataFrame, change_type: str) -> DataFrame:
-    """The requests of one kind, treated as one batch."""
-    return (changes.where(F.col("change_type") == change_type)
-            .withColumn("batch_id", F.lit(1).cast("bigint")))
+def _last_log_id(product_logs: DataFrame) -> Column:
+    return product_logs.select(F.max("log_id")).scalar()
 
 
 def _judged(changes: DataFrame, change_type: str) -> DataFrame:
@@ -372,17 +355,22 @@ def _judged(changes: DataFrame, change_type: str) -> DataFrame:
     return requests.withColumn("reason", F.when(~allowed, "not_allowed").otherwise(reject_reason()))
 
 
+def _first_adds(products: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
+    """``seq, article`` and ``columns`` of each new article's first acceptable add."""
+    first = (requests.where(F.col("reason").isNull()).groupBy("article")
+             .agg(F.min_by(F.struct("seq", *columns), F.col("seq")).alias("first")))
+    return first.join(products.select("article"), "article", "left_anti").select("article", "first.*")
+
+
 def insert_products(products: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All insert requests as one batch: ``(new catalog, rejected requests)``.
 
     The lowest seq per article wins, and only where the catalog lacks the article.
     """
     requests = _judged(changes, INSERT)
-    first = (requests.where(F.col("reason").isNull()).groupBy("article")
-             .agg(F.min_by(F.struct("seq", _values().alias("new")), F.col("seq")).alias("first")))
-    added = first.join(products.select("article"), "article", "left_anti")
-    rows = added.select("article", "first.new.*").select(PRODUCT_COLUMNS)
-    done = added.select("first.seq", F.lit(True).alias("added"))
+    added = _first_adds(products, requests, *PRODUCT_VALUE_COLUMNS)
+    rows = added.select(PRODUCT_COLUMNS)
+    done = added.select("seq", F.lit(True).alias("added"))
     rejected = requests.join(done, "seq", "left").where(F.col("added").isNull()).withColumn(
         "reason", F.coalesce(F.col("reason"), F.lit("article_exists")))
     return products.select(PRODUCT_COLUMNS).unionByName(rows), rejected.select(REJECT_COLUMNS)
@@ -405,21 +393,39 @@ def delete_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     return products.join(deleted, "article", "left_anti")
 
 
+def _edits(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """Applied edits of catalog products, all as one batch, with the tracked fields before and after.
+
+    An edit starts from the article's previous one in seq order, the first from ``products``.
+    """
+    fields = F.struct(*[F.col(column) for _, column in TRACKED_FIELDS])
+    requests = _judged(changes, UPDATE).where(F.col("reason").isNull()).select(
+        "seq", "article", fields.alias("new"), "user_name", "action_time")
+    edits = requests.join(products.select("article", fields.alias("stored")), "article")
+    edits = last_before(edits, ["article"], "seq", F.col("new"), "previous")
+    return (edits.withColumn("old", F.coalesce("previous", "stored"))
+            .withColumn("details", details_text("old", "new")))
+
+
 def diff_products(products: DataFrame, changes: DataFrame) -> DataFrame:
     """``(seq, article, details)`` for each applied edit of a catalog product."""
-    return replay(products, single_batch(changes, UPDATE)).diffs()
+    return _edits(products, changes).select("seq", "article", "details")
 
 
 def append_audit_log(products: DataFrame, changes: DataFrame, product_logs: DataFrame,
                      double_entry: bool = False) -> DataFrame:
     """Log entries for the adds, edits and deletes applied, each kind as one batch.
 
-    The three kinds apply independently against ``products`` (one replay with
-    a lane per kind), as adding, editing and deleting each do on their own.
+    The three kinds apply independently against ``products``, as adding, editing
+    and deleting each do on their own.
     """
-    requests = (changes.where(F.col("change_type").isin(INSERT, UPDATE, DELETE))
-                .withColumn("batch_id", F.lit(1).cast("bigint")))
-    return replay(products, requests, product_logs, lane="change_type").audit_entries(double_entry)
+    adds = _first_adds(products, _judged(changes, INSERT), "product_name", "user_name", "action_time")
+    allowed = (F.col("change_type") == DELETE) & permission_columns(F.col("role"))["can_edit"]
+    first = changes.where(allowed).groupBy("article").agg(
+        F.min_by(F.struct("seq", "user_name", "action_time"), F.col("seq")).alias("first"))
+    deletes = first.join(products.select("article", "product_name"), "article") \
+        .select("article", "product_name", "first.*")
+    return log_entries(adds, _edits(products, changes), deletes, _last_log_id(product_logs), double_entry)
 
 
 def audit_history(product_logs: DataFrame, limit: int | None = None) -> DataFrame:
