@@ -39,6 +39,7 @@ UNORDERED = [
     (changes.update_products_job, changes.UPDATE_PRODUCTS_SQL),
     (changes.delete_products_job, changes.DELETE_PRODUCTS_SQL),
     (changes.diff_products_job, changes.DIFF_PRODUCTS_SQL),
+    (changes.log_catalog_conflicts_job, changes.LOG_CATALOG_CONFLICTS_SQL),
     (sales.sales_at_past_prices_job, sales.SALES_AT_PAST_PRICES_SQL),
     (sales.bought_together_job, sales.BOUGHT_TOGETHER_SQL),
     (clients.client_spend_ranks_job, clients.CLIENT_SPEND_RANKS_SQL),

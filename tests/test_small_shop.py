@@ -243,3 +243,18 @@ def test_dimension_lookup_single_list(spark):
     rows = catalog.dimension_lookup(shop, "manufacturer").collect()
     assert [(r.dimension, r.id, r.name) for r in rows] == [("manufacturer", 1, "Acme"),
                                                            ("manufacturer", 2, "Bolt")]
+
+
+def test_conflicts_between_log_and_catalog(spark):
+    add, edit, delete = "Добавление", "Изменение", "Удаление"
+    entries = [("P1", edit, "Цена: 1.0 → 2.0\n"), ("P1", add, ""), ("P1", edit, "Скидка: 5 → 20\nЦена: 7.0 → 9.5\nЦена: 9.5 → 50000.0\n"),
+               ("P1", edit, "Количество: 3 → 4\n"), ("P1", "изменение", "Количество: 4 → 8\n"),   # not an action of the log
+               ("P2", edit, "Цена: 1.0 → 2.0\n"), ("P2", delete, ""), ("P3", delete, ""), ("P3", add, "Цена: 1.0 → 2.0"),
+               ("P4", edit, "Гарантия: 6 → 12\n"), ("P4", edit, "Гарантия: 12 → None\n"), ("P4", edit, "Название: Коврик → Ковёр"),
+               ("gone", add, ""), ("gone", edit, "Цена: 1.0 → 2.0\n"), ("left", add, ""), ("left", delete, ""), (None, edit, "Цена: 1.0 → 2.0\n")]
+    logs = [(i, action, article, "x", "admin", details, None) for i, (article, action, details) in enumerate(entries)]
+    shop = make_shop(spark, product_logs=logs)
+    found = changes.log_catalog_conflicts(shop.product_logs, shop.products).collect()
+    assert sorted(map(tuple, found)) == [
+        ("P1", "Цена", 2, "Цена: 7.0 → 9.5", "50000.0"), ("P2", "not_deleted", 6, None, None),
+        ("P4", "Название", 11, "Название: Коврик → Ковёр", "Коврик"), ("gone", "missing", 13, None, None)]

@@ -51,6 +51,7 @@ JOBS = {
     "audit_history": changes.audit_history_job,
     "double_entry_pairs": changes.double_entry_pairs_job,
     "audit_activity": changes.audit_activity_job,
+    "log_catalog_conflicts": changes.log_catalog_conflicts_job,
     "apply_change_batches": changes.apply_change_batches_job,
     "rejected_changes": changes.rejected_changes_job,
     "top_products_after_changes": changes.top_products_after_changes_job,

@@ -491,3 +491,46 @@ def without_double_entries(product_logs: DataFrame, pairs: DataFrame) -> DataFra
     details = F.when(F.col("first").isNotNull(), F.col("first.details")).otherwise(F.col("details"))
     return (kept.join(found, "log_id", "left").withColumn("details", details)
             .select(product_logs.columns))
+
+
+def log_catalog_conflicts(product_logs: DataFrame, products: DataFrame) -> DataFrame:
+    """Where log and catalog disagree: ``(article, problem, log_id, logged, in_catalog)``.
+
+    ``not_deleted``: the catalog has an article whose last entry deletes it.
+    ``missing``: it lacks one whose last entry doesn't.  Otherwise problem names a
+    tracked field whose last logged edit, since the article was last added or
+    deleted, ends in another value than the catalog's.  One aggregation finds an
+    article's last entry and last line per field, so a long history stays small
+    before it is shuffled.
+    """
+    edited = F.col("action") == ACTION_EDIT
+
+    def last_line(label: str) -> Column:
+        lines = F.filter(F.split("details", "\n"), lambda line: line.startswith(f"{label}: "))
+        line = F.get(lines, 0)
+        return F.max(F.when(edited & line.isNotNull(), F.struct("log_id", line.alias("line")))).alias(label)
+
+    entries = product_logs.where(F.col("product_article").isNotNull()
+                                 & F.col("action").isin(ACTION_ADD, ACTION_EDIT, ACTION_DELETE))
+    last = entries.groupBy(F.col("product_article").alias("article")).agg(
+        F.max(F.struct("log_id", "action")).alias("last"),
+        F.coalesce(F.max(F.when(~edited, F.col("log_id"))), F.min("log_id") - 1).alias("settled"),
+        *[last_line(label) for label, _ in TRACKED_FIELDS])
+    stored = products.select("article", F.struct(*[column for _, column in TRACKED_FIELDS]).alias("stored"))
+    deleted, present = F.col("last.action") == ACTION_DELETE, F.col("stored").isNotNull()
+
+    def conflict(when: Column, problem: str, log_id: Column, logged: Column, in_catalog: Column) -> Column:
+        return F.when(when, F.struct(F.lit(problem).alias("problem"), log_id.alias("log_id"),
+                                     logged.alias("logged"), in_catalog.alias("in_catalog")))
+
+    nothing = F.lit(None).cast("string")
+    found = [conflict(deleted & present, "not_deleted", F.col("last.log_id"), nothing, nothing),
+             conflict(~deleted & ~present, "missing", F.col("last.log_id"), nothing, nothing)]
+    for label, column in TRACKED_FIELDS:
+        value = (price_text if column == "price" else value_text)(F.col(f"stored.{column}"))
+        line = F.col(label)
+        differs = (line["log_id"] > F.col("settled")) & ~line["line"].endswith(F.concat(F.lit(" → "), value))
+        found.append(conflict(~deleted & present & differs, label, line["log_id"], line["line"], value))
+    return (last.join(stored, "article", "left")
+            .select("article", F.explode(F.array_compact(F.array(*found))).alias("found"))
+            .select("article", "found.*"))

@@ -226,6 +226,11 @@ def rejected_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return changes.replay(shop.products, shop.product_changes).rejected
 
 
+def log_catalog_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
+    shop = load_shop(spark, root)
+    return changes.log_catalog_conflicts(shop.product_logs, shop.products)
+
+
 def top_products_after_changes_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.top_products(replayed_shop(spark, root), n=10)
 
@@ -371,3 +376,30 @@ FROM entries
 WHERE user_name = 'admin' AND next_user <> 'admin' AND next_details = ''
   AND action = next_action AND action IN ('Добавление', 'Изменение')
 """
+
+# One SELECT per tracked field: its last edit since the article was last added or deleted.
+_FIELD_CONFLICTS = " UNION ALL ".join(f"""
+SELECT article, '{label}' AS problem, log_id, line AS logged, shown AS in_catalog FROM (
+    SELECT p.article, e.log_id, list_filter(string_split(e.details, chr(10)), lambda l: starts_with(l, '{label}: '))[1] AS line,
+           COALESCE({_PRICE_TEXT.format(x="p.price") if column == "price" else f"CAST(p.{column} AS VARCHAR)"}, 'None') AS shown
+    FROM entries e JOIN products p ON p.article = e.product_article
+    WHERE NOT EXISTS (SELECT 1 FROM entries x WHERE x.product_article = e.product_article
+                      AND x.action <> 'Изменение' AND x.log_id >= e.log_id)
+) WHERE line IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY article ORDER BY log_id DESC) = 1
+""" for label, column in changes.TRACKED_FIELDS)
+
+LOG_CATALOG_CONFLICTS_SQL = f"""
+WITH entries AS (
+    SELECT * FROM product_logs
+    WHERE product_article IS NOT NULL AND action IN ('Добавление', 'Изменение', 'Удаление')
+), latest AS (
+    SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY product_article ORDER BY log_id DESC) = 1
+)
+SELECT product_article AS article, CASE WHEN action = 'Удаление' THEN 'not_deleted' ELSE 'missing' END AS problem,
+       log_id, NULL AS logged, NULL AS in_catalog
+FROM latest l
+WHERE (action = 'Удаление') = EXISTS (SELECT 1 FROM products p WHERE p.article = l.product_article)
+UNION ALL
+SELECT * FROM ({_FIELD_CONFLICTS}) WHERE NOT ends_with(logged, ' → ' || in_catalog)
+"""
