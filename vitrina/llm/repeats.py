@@ -185,11 +185,13 @@ def edge_repeats(touched: DataFrame, contexts: DataFrame, length: int) -> DataFr
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(doc_id, n_bytes, spans, kept, kept_sha256) per row of ``docs`` (doc_id, text, ...), texts taken as UTF-8 bytes.
 
-    spans: the maximal stretches (start, end) of bytes covered by a string of ``length`` bytes, 1023 - 2 * length at
-    least 0, that starts anywhere else too; kept: the other bytes, joined, or null if nothing was removed, as the text
-    then stands; kept_sha256 is set either way. A null text is empty. Rows without a doc_id are left out, and doc_id
-    is a unique integer.
+    spans: the maximal stretches (start, end) of bytes covered by a string of ``length`` bytes that starts anywhere
+    else too; kept: the other bytes, joined, or null if nothing was removed, as the text then stands; kept_sha256 is
+    set either way. ``length`` is at most 511. A null text is empty. Rows without a doc_id are left out, and doc_id is
+    a unique integer.
     """
+    if length > 511:  # a context of up to twice that shares a number with its place
+        raise ValueError(f"length is {length}, but strings of at most 511 bytes can be compared")
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     found = found_anchors(docs, length)
     again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
