@@ -34,7 +34,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, with personal data in their texts masked and their length adjusted."""
+    """All documents, with personal data in their texts masked and their length adjusted; a null text becomes empty."""
     weights = personal_data.fit_personal_data(docs)
     clean = docs.withColumn("text", personal_data.masked("text", weights))
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
