@@ -1,11 +1,13 @@
 """Streaming jobs reach the batch results, across restarts, late and repeated rows."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_root
 from vitrina.operators import access, changes
+from vitrina.plans import streams
 from vitrina.sources.schemas import RAW
-from vitrina.sources.tables import load_shop, read_raw
+from vitrina.sources.tables import load_shop, read_raw, table_path
 from vitrina.streaming.catalog import CatalogStream, start_catalog_stream
 from vitrina.streaming.logins import start_login_stream
 
@@ -56,3 +58,13 @@ def test_login_stream_restarts_without_duplicates(spark, scratch):
     assert "password" not in got.columns
     want = access.resolve_logins(shop.login_attempts, shop.shop_users, shop.shop_roles)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("job", [streams.stream_login_attempts_job, streams.stream_product_changes_job,
+                                 streams.sales_totals_kept_current_job, streams.stream_login_alerts_job])
+def test_streams_read_tables_stored_as_folders(spark, scratch, job):
+    root = data_root("sf0.001")
+    for name in RAW:
+        read_raw(spark, root, name).repartition(3).write.parquet(table_path(scratch, name))
+    want = sorted(map(repr, job(spark, root).collect()))
+    assert want and sorted(map(repr, job(spark, scratch).collect())) == want

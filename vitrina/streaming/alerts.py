@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.access import rejection_runs, resolve_attempts
 from .batches import BatchTable
-from .logins import read_attempts
+from .feeds import read_feed
 
 ALERT = "attempt_id bigint, login string, attempt_time timestamp_ntz, run_start timestamp_ntz"
 ALERT_COLUMNS = ["attempt_id", "login", "attempt_time", "run_start"]
@@ -78,7 +78,7 @@ class LoginAlerts:
 def watch_logins(spark: SparkSession, alerts: LoginAlerts, source_dir: str, checkpoint_dir: str,
                  file_filter: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Take in all attempts that have arrived in ``source_dir`` since the last call."""
-    attempts = read_attempts(spark, source_dir, file_filter, max_files_per_trigger)
+    attempts = read_feed(spark, "login_attempts", source_dir, file_filter, max_files_per_trigger)
     typed = attempts.where(~F.coalesce("as_guest", F.lit(False)) & F.col("login").isNotNull())
     (typed.dropDuplicates(["attempt_id"]).writeStream.foreachBatch(alerts.process)
      .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination())

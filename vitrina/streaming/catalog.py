@@ -34,8 +34,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..operators import changes
 from ..session import table_exists
-from ..sources.schemas import RAW, TYPED
+from ..sources.schemas import TYPED
 from ..sources.tables import typed
+from .feeds import read_feed
 
 
 class CatalogStream:
@@ -124,12 +125,8 @@ def start_catalog_stream(spark: SparkSession, stream: CatalogStream, source_dir:
                          available_now: bool = True,
                          max_files_per_trigger: int | None = None,
                          processing_time: str = "30 seconds") -> StreamingQuery:
-    reader = spark.readStream.schema(RAW["product_changes"])
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    writer = (reader.parquet(source_dir).writeStream.foreachBatch(stream.process)
+    feed = read_feed(spark, "product_changes", source_dir, file_filter, max_files_per_trigger)
+    writer = (feed.writeStream.foreachBatch(stream.process)
               .option("checkpointLocation", checkpoint_dir))
     writer = (writer.trigger(availableNow=True) if available_now
               else writer.trigger(processingTime=processing_time))

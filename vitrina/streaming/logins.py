@@ -16,21 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.access import resolve_attempts
-from ..sources.schemas import RAW
+from .feeds import read_feed
 
 RESULT_COLUMNS = ["attempt_id", "accepted", "role_name", "user_name"]
 
 
-def read_attempts(spark: SparkSession, source_dir: str, file_filter: str | None = None,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(RAW["login_attempts"])
-    if file_filter:
-        reader = reader.option("pathGlobFilter", file_filter)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
-
-
 def resolve_stream(attempts: DataFrame, users: DataFrame, roles: DataFrame) -> DataFrame:
     """One resolved row per attempt id of a streaming frame of attempts."""
     distinct = attempts.dropDuplicates(["attempt_id"])
@@ -43,7 +33,7 @@ def start_login_stream(spark: SparkSession, source_dir: str, users: DataFrame,
                        max_files_per_trigger: int | None = None,
                        processing_time: str = "30 seconds") -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the input is consumed."""
-    attempts = read_attempts(spark, source_dir, file_filter, max_files_per_trigger)
+    attempts = read_feed(spark, "login_attempts", source_dir, file_filter, max_files_per_trigger)
     writer = (resolve_stream(attempts, users, roles).writeStream
               .format("parquet").outputMode("append")
               .option("path", sink_dir).option("checkpointLocation", checkpoint_dir))
