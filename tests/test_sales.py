@@ -178,6 +178,14 @@ def test_no_similar_name_is_missed(spark):
     assert found == want and len(want) > 30
 
 
+def test_a_name_is_listed_and_looked_up_under_few_keys():
+    name = "клавиатура механическая drostek wg261 27\", серый"
+    assert names.listed_under(name, 2) < names.looked_up(name, 2) and len(names.looked_up(name, 2)) < 40
+    for typo in (name[:5] + name[6:], name[:20] + "xy" + name[20:], "к" + name[2:-1]):
+        shorter, longer = sorted((name, typo), key=len)
+        assert names.listed_under(shorter, 2) & names.looked_up(longer, 2)
+
+
 def test_totals_are_the_same_however_the_lines_arrive(spark, monkeypatch):
     monkeypatch.setattr(totals, "MERGED", 2)
     shop = load_shop(spark, data_root("sf0.001"))
