@@ -212,28 +212,28 @@ def item_groups(benchmark: DataFrame) -> DataFrame:
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS, cover: float = LEAST_COVER, consistency: float = LEAST_CONSISTENCY) -> DataFrame:
-    """(doc_id, item_id, cover, run, consistency) for each document that holds a benchmark item.
+    """(doc_id, item_id, cover, run, consistency, item_ids) for each document that holds a benchmark item.
 
     cover: share of the item's words that the document has in the same order; run: the most of them in a row;
     consistency: share of the item's slot values that always meet one and the same value in the best occurrence (1
-    without slots). item_id stands for all items of its group (see ``item_groups``); it's the least of them. An item or a document of
+    without slots). item_id stands for all items of its group (see ``item_groups``), which item_ids lists; it's the least of them. An item or a document of
     fewer than ``size`` words has its whole template as one window. Null and empty texts hold nothing. Rows without
     an id are left out; repeated rows count once.
 
-    Only documents with about a sixth of an item's windows, or as many as a long run has, are compared with it.
-    Which windows the benchmark has is sent to the tasks as a bitmap of fixed size, so only windows that may
+    Every document that shares a window with an item is compared with it: where changed words are spread evenly,
+    a single window may be all that an item and its copy have in common. Which windows the benchmark has is sent to the tasks as a bitmap of fixed size, so only windows that may
     match are shuffled; the hash join then tells which texts to compare.
     """
     docs, benchmark = docs.where("doc_id is not null"), benchmark.where("item_id is not null")
-    benchmark = settled(item_groups(benchmark).groupBy("group_id").agg(F.min(F.struct("item_id", "text")).alias("item")).select("item.*"), "items")
+    benchmark = settled(item_groups(benchmark).groupBy("group_id").agg(F.min(F.struct("item_id", "text")).alias("item"), F.array_sort(F.collect_set("item_id")).alias("item_ids"))
+                        .select("item.*", "item_ids"), "items")
     items = windowed(benchmark, "item_id", size, None).distinct().cache()
     slots = items.select(F.pmod("hash", F.lit(FILTER_SLOTS)).alias("slot")).distinct().toArrow().column("slot").to_numpy()
     wanted = np.zeros(FILTER_SLOTS // 8, np.uint8)
     np.bitwise_or.at(wanted, slots >> 3, (1 << (slots & 7)).astype(np.uint8))
     found = windowed(docs, "doc_id", size, wanted).distinct()
-    sizes = items.groupBy("item_id", "reading").agg(F.count("*").alias("all"))
-    near = settled(found.join(items, ["reading", "hash"]).groupBy("doc_id", "item_id", "reading").agg(F.count("*").alias("seen")).join(sizes, ["item_id", "reading"])
-                   .where((F.col("seen") / F.col("all") >= cover / size) | (F.col("seen") > LEAST_RUN - size)).select("doc_id", "item_id").distinct(), "pairs")
-    pairs = docs.select("doc_id", "text").join(near, "doc_id").join(benchmark.withColumnRenamed("text", "item_text"), "item_id")
+    near = settled(found.join(items, ["reading", "hash"]).select("doc_id", "item_id").distinct(), "pairs")
+    pairs = docs.select("doc_id", "text").join(near, "doc_id").join(benchmark.select("item_id", F.col("text").alias("item_text")), "item_id")
     held = compared(pairs, size).where(((F.col("cover") >= cover) | (F.col("run") >= LEAST_RUN)) & (F.col("consistency") >= consistency))
-    return held.groupBy("doc_id", "item_id").agg(F.max(F.struct("cover", "run", "consistency")).alias("best")).select("doc_id", "item_id", "best.*")
+    best = held.groupBy("doc_id", "item_id").agg(F.max(F.struct("cover", "run", "consistency")).alias("best")).select("doc_id", "item_id", "best.*")
+    return best.join(benchmark.select("item_id", "item_ids"), "item_id").select("doc_id", *best.columns[1:], "item_ids")
