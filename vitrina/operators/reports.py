@@ -12,7 +12,9 @@ report aggregates lines before joining them to anything else:
   before the shuffle, and the join to products is then one row per article;
 * per order (monthly revenue, clients, statuses): lines are priced by their
   article and summed per order once, in ``order_totals``; orders are unique,
-  so order counts become plain row counts instead of distinct counts.
+  so order counts become plain row counts instead of distinct counts.  Lines
+  stream past a hash table of the products, so a hot article is never sorted,
+  and are spread by order before they are summed (``lines_by_order``).
 
 Whole-table denominators are scalar subqueries, evaluated once, so no cross
 join is needed.  Lookup tables join by key and are broadcast only when
@@ -44,12 +46,21 @@ def order_totals(shop: Shop) -> DataFrame:
     return shop.derived("order_totals", _order_totals)
 
 
+def lines_by_order(shop: Shop, lines: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
+    """``lines`` with an order id, joined with ``columns`` of their products and spread by order.
+
+    An order's lines name different articles, so summing them before they are
+    spread would keep nearly every order of a task in memory and save nothing.
+    """
+    products = shop.products.where(F.col("article").isNotNull()).select("article", *columns)
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (lines.where(F.col("order_id").isNotNull())
+            .join(products.hint("shuffle_hash"), "article", how).repartition(tasks, "order_id"))
+
+
 def _order_totals(shop: Shop) -> DataFrame:
-    lines = shop.order_items.where(F.col("order_id").isNotNull()) \
-        .select("order_id", "article", "quantity")
-    prices = shop.products.select("article", "price")
-    priced = lines.join(prices, "article")
-    return priced.groupBy("order_id").agg(
+    lines = shop.order_items.select("order_id", "article", "quantity")
+    return lines_by_order(shop, lines, "price").groupBy("order_id").agg(
         F.sum("quantity").alias("units"),
         money_total(F.sum(F.col("quantity") * F.col("price"))).alias("amount"),
     )
@@ -283,10 +294,8 @@ def sales_by_category(shop: Shop) -> DataFrame:
     undated orders form the NULL month.  Lines are summed per order and
     category first, so an order counts once per category.
     """
-    lines = shop.order_items.where(F.col("order_id").isNotNull()) \
-        .select("order_id", "article", "quantity")
-    products = shop.products.select("article", "category_id", "price")
-    per_order = (lines.join(products, "article")
+    lines = shop.order_items.select("order_id", "article", "quantity")
+    per_order = (lines_by_order(shop, lines, "category_id", "price")
                  .groupBy("order_id", "category_id")
                  .agg(F.sum("quantity").alias("units"),
                       money_total(F.sum(F.col("quantity") * F.col("price"))).alias("amount")))
