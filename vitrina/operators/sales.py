@@ -15,6 +15,7 @@ from ..functions.money import money_total
 from ..functions.text import strip_space
 from ..sources.schemas import MONEY
 from ..sources.tables import Shop
+from .reports import lines_by_order
 
 # A line of an edit's details that changes the price, and the two prices in it.
 PRICE_LINE = r"(?md)^Цена: ([0-9]{1,16}(?:\.[0-9]{1,2})?) → ([0-9]{1,16}(?:\.[0-9]{1,2})?)$"
@@ -102,20 +103,19 @@ def pickup_orders(shop: Shop) -> DataFrame:
 
     ``items`` has the order's lines as stored, by line id, with the product's name
     where the catalog has it; an order without lines has an empty list.  Lines are
-    gathered per order before they meet anything else of it, and orders only then
-    get their addresses and names, so no line carries these.
+    spread by order before they are gathered, and clients are joined to orders
+    before these get their contents, so contents are never moved.
     """
-    products = shop.products.where(F.col("article").isNotNull()).select("article", "product_name", "price")
-    lines = (shop.order_items.where(F.col("order_id").isNotNull()).join(products, "article", "left")
+    lines = (lines_by_order(shop, shop.order_items, "product_name", "price", how="left")
              .groupBy("order_id").agg(
                  F.array_sort(F.collect_list(F.struct("order_item_id", "article", "product_name", "quantity"))).alias("lines"),
                  money_total(F.sum(F.col("quantity") * F.col("price"))).alias("amount")))
     items = F.transform("lines", lambda line: F.struct(line["article"].alias("article"), line["product_name"].alias("product_name"),
                                                        line["quantity"].alias("quantity")))
     none = F.array().cast("array<struct<article:string,product_name:string,quantity:bigint>>")
-    return (shop.shop_orders.join(lines, "order_id", "left")
+    return (shop.shop_orders.join(shop.shop_users.select("user_id", F.col("fio").alias("client")), "user_id", "left")
+            .join(lines, "order_id", "left")
             .join(shop.pickup_points, "point_id", "left")
-            .join(shop.shop_users.select("user_id", F.col("fio").alias("client")), "user_id", "left")
             .join(shop.statuses, "status_id", "left")
             .select("order_id", "point_id", "address", "work_hours", "phone", "client", "receive_code",
                     F.col("status_name").alias("status"), "delivery_date",
