@@ -2,11 +2,14 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from conftest import data_root
+from vitrina.operators import reports as operators
 from vitrina.plans import access, catalog, changes, reports, tables
+from vitrina.sources.tables import read_raw
 
 JOBS = [
     reports.top_products_job, reports.revenue_by_month_job, reports.products_without_sales_job,
@@ -54,3 +57,14 @@ def test_no_cross_join(spark):
                 reports.products_without_sales_job):
         plan = _plan(job(spark, data_root("sf0.001")))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("job", [
+    reports.revenue_by_month_job,
+], ids=lambda job: job.__name__)
+def test_order_lines_are_spread_by_their_number(spark, monkeypatch, job):
+    monkeypatch.setattr(operators, "PART_ROWS", 100)
+    root = data_root("sf0.001")
+    parts = -(-read_raw(spark, root, "order_items").count() // 100)
+    assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert re.search(rf"hashpartitioning\(order_id#\d+, {parts}\)", _plan(job(spark, root)))

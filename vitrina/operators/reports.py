@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_text
@@ -36,6 +36,9 @@ from ..sources.tables import Shop
 SEGMENT_NAMES = ("Эконом", "Стандарт", "Премиум", "VIP")
 SEGMENT_BOUNDS = (10000, 50000, 150000)
 
+# Rows that one task sums, sorts or pairs, about, however many there are in all.
+PART_ROWS = 1_000_000
+
 
 def order_totals(shop: Shop) -> DataFrame:
     """Per order id: units and amount of its lines that name a known product.
@@ -46,14 +49,20 @@ def order_totals(shop: Shop) -> DataFrame:
     return shop.derived("order_totals", _order_totals)
 
 
+def parts_for(spark: SparkSession, rows: int) -> int:
+    """How many parts ``rows`` are spread over: Spark's own number, or more if parts would exceed ``PART_ROWS``."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // PART_ROWS))
+
+
 def lines_by_order(shop: Shop, lines: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
     """``lines`` with an order id, joined with ``columns`` of their products and spread by order.
 
     An order's lines name different articles, so summing them before they are
     spread would keep nearly every order of a task in memory and save nothing.
+    The number of parts follows the number of lines, so a part's orders fit in memory.
     """
     products = shop.products.where(F.col("article").isNotNull()).select("article", *columns)
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = parts_for(lines.sparkSession, lines.count())
     return (lines.where(F.col("order_id").isNotNull())
             .join(products.hint("shuffle_hash"), "article", how).repartition(tasks, "order_id"))
 
