@@ -8,6 +8,7 @@ import pytest
 
 from conftest import data_root
 from vitrina.operators import reports as operators
+from vitrina.operators import sales
 from vitrina.plans import access, catalog, changes, reports, tables
 from vitrina.sources.tables import read_raw
 
@@ -68,3 +69,10 @@ def test_order_lines_are_spread_by_their_number(spark, monkeypatch, job):
     parts = -(-read_raw(spark, root, "order_items").count() // 100)
     assert parts > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert re.search(rf"hashpartitioning\(order_id#\d+, {parts}\)", _plan(job(spark, root)))
+
+
+def test_repaired_lines_are_spread_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(operators, "PART_ROWS", 100)
+    tables = [read_raw(spark, data_root("sf0.001"), name) for name in ("order_items", "shop_orders", "products")]
+    plan = _plan(sales.clean_sales(*tables))
+    assert re.search(rf"hashpartitioning\(order_id#\d+, {-(-tables[0].count() // 100)}\)", plan)

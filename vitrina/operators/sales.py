@@ -15,7 +15,7 @@ from ..functions.money import money_total
 from ..functions.text import strip_space
 from ..sources.schemas import MONEY
 from ..sources.tables import Shop
-from .reports import lines_by_order
+from .reports import lines_by_order, parts_for
 
 # A line of an edit's details that changes the price, and the two prices in it.
 PRICE_LINE = r"(?md)^Цена: ([0-9]{1,16}(?:\.[0-9]{1,2})?) → ([0-9]{1,16}(?:\.[0-9]{1,2})?)$"
@@ -92,7 +92,10 @@ def clean_sales(order_items: DataFrame, raw_orders: DataFrame, products: DataFra
     problem = (F.when(F.col("known").isNull(), "unknown_order")
                .when(F.col("order_date").isNull(), "bad_date")
                .when(F.col("repaired").isNull(), "unknown_article"))
-    return (order_items.join(orders, "order_id", "left").join(named, "article", "left")
+    # Lines are many and stream past both tables, so they are never sorted.
+    parts = parts_for(order_items.sparkSession, order_items.count())
+    return (order_items.join(named.hint("shuffle_hash"), "article", "left").repartition(parts, "order_id")
+            .join(orders.hint("shuffle_hash"), "order_id", "left")
             .select("order_item_id", "order_id", "order_date",
                     F.coalesce("repaired", "article").alias("article"), "quantity",
                     problem.alias("problem")))
