@@ -10,7 +10,7 @@ from conftest import data_root
 from vitrina.operators import reports as operators
 from vitrina.operators import sales
 from vitrina.plans import access, catalog, changes, reports, tables
-from vitrina.sources.tables import read_raw
+from vitrina.sources.tables import load_shop, read_raw
 
 JOBS = [
     reports.top_products_job, reports.revenue_by_month_job, reports.products_without_sales_job,
@@ -76,3 +76,10 @@ def test_repaired_lines_are_spread_by_their_number(spark, monkeypatch):
     tables = [read_raw(spark, data_root("sf0.001"), name) for name in ("order_items", "shop_orders", "products")]
     plan = _plan(sales.clean_sales(*tables))
     assert re.search(rf"hashpartitioning\(order_id#\d+, {-(-tables[0].count() // 100)}\)", plan)
+
+
+def test_pairs_are_counted_in_parts_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(operators, "PART_ROWS", 100)
+    plan = _plan(sales.bought_together(load_shop(spark, data_root("sf0.001"))))
+    parts = [int(n) for n in re.findall(r"hashpartitioning\(article#\d+, companion#\d+, (\d+)\)", plan)]
+    assert parts and min(parts) > int(spark.conf.get("spark.sql.shuffle.partitions"))

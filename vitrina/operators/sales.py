@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import plain_date
 from ..functions.money import money_total
 from ..functions.text import strip_space
+from ..session import new_run_folder
 from ..sources.schemas import MONEY
 from ..sources.tables import Shop
 from .reports import lines_by_order, parts_for
@@ -133,30 +134,37 @@ def bought_together(shop: Shop, n: int = 5, min_orders: int = 3) -> DataFrame:
     compares that with what chance would give, so best sellers don't crowd out the
     rest.  An article in fewer orders can't reach that number and is left out before
     pairs are made.  The articles of a long order are dealt into parts, and two parts
-    are paired at a time.
+    are paired at a time.  What orders contain is stored once, and pairs are counted in
+    as many parts as their number needs.
     """
-    catalog = shop.products.select("article")
-    contents = (shop.order_items.where(F.col("order_id").isNotNull()).select("order_id", "article")
-                .distinct().join(catalog, "article", "left_semi"))
+    spark = shop.order_items.sparkSession
+    folder = new_run_folder(spark, "contents")
+    lines_by_order(shop, shop.order_items.select("order_id", "article")).distinct().write.parquet(folder)
+    contents = spark.read.parquet(folder)
     orders = contents.select(F.count_distinct("order_id")).scalar()
     sold = contents.groupBy("article").agg(F.count(F.lit(1)).alias("orders"))
-    often = contents.join(sold.where(F.col("orders") >= min_orders), "article", "left_semi")
-    sizes = (often.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-             .select("order_id", F.ceil(F.col("size") / BASKET_PART).cast("int").alias("parts")))
+    often = (contents.join(sold.where(F.col("orders") >= min_orders).hint("shuffle_hash"), "article", "left_semi")
+             .repartition(parts_for(spark, contents.count()), "order_id"))
+    sizes = often.groupBy("order_id").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    made = sizes.agg(F.sum(F.expr("size * (size - 1) div 2"))).first()[0] or 0
+    sizes = sizes.select("order_id", F.ceil(F.col("size") / BASKET_PART).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("article"), F.col("parts")).cast("int")
     others = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = often.join(sizes, "order_id").withColumn("part", part)
     first = dealt.select("order_id", "article", F.col("part").alias("left"), others.alias("right"))
     second = dealt.select("order_id", F.col("article").alias("companion"), F.col("part").alias("right"),
                           others.alias("left"))
-    pairs = (first.join(second, ["order_id", "left", "right"]).where("article < companion")
+    keys, tasks = ["order_id", "left", "right"], parts_for(spark, made)
+    pairs = (first.repartition(tasks, *keys).join(second.repartition(tasks, *keys), keys).where("article < companion")
+             .select("article", "companion").repartition(tasks, "article", "companion")
              .groupBy("article", "companion").agg(F.count(F.lit(1)).alias("together"))
              .where(F.col("together") >= min_orders))
     both = pairs.select(F.explode(F.array(
         F.struct(F.col("article").alias("article"), F.col("companion").alias("companion"), "together"),
         F.struct(F.col("companion").alias("article"), F.col("article").alias("companion"), "together"))).alias("p")).select("p.*")
-    with_counts = (both.join(sold, "article")
-                   .join(sold.select(F.col("article").alias("companion"), F.col("orders").alias("other_orders")), "companion"))
+    others_sold = sold.select(F.col("article").alias("companion"), F.col("orders").alias("other_orders"))
+    with_counts = (both.join(sold.hint("shuffle_hash"), "article").join(others_sold.hint("shuffle_hash"), "companion")
+                   .repartition(tasks, "article"))
     lift = (F.col("together") * orders).cast("double") / (F.col("orders") * F.col("other_orders")).cast("double")
     best = Window.partitionBy("article").orderBy(F.desc("lift"), F.desc("together"), "companion")
     return (with_counts.withColumn("lift", lift).withColumn("position", F.row_number().over(best))
