@@ -64,6 +64,7 @@ def test_no_cross_join(spark):
     reports.revenue_by_month_job,
     reports.order_status_stats_job,
     reports.loyal_clients_job,
+    reports.client_segmentation_job,
 ], ids=lambda job: job.__name__)
 def test_order_lines_are_spread_by_their_number(spark, monkeypatch, job):
     monkeypatch.setattr(operators, "PART_ROWS", 100)
