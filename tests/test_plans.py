@@ -9,7 +9,7 @@ import pytest
 from conftest import data_root
 from vitrina.operators import reports as operators
 from vitrina.operators import sales
-from vitrina.plans import access, catalog, changes, reports, tables
+from vitrina.plans import access, catalog, changes, clients, reports, tables
 from vitrina.sources.tables import load_shop, read_raw
 
 JOBS = [
@@ -65,6 +65,7 @@ def test_no_cross_join(spark):
     reports.order_status_stats_job,
     reports.loyal_clients_job,
     reports.client_segmentation_job,
+    clients.client_spend_ranks_job,
 ], ids=lambda job: job.__name__)
 def test_order_lines_are_spread_by_their_number(spark, monkeypatch, job):
     monkeypatch.setattr(operators, "PART_ROWS", 100)
