@@ -67,6 +67,7 @@ def test_no_cross_join(spark):
     reports.client_segmentation_job,
     clients.client_spend_ranks_job,
     changes.revenue_by_month_after_changes_job,
+    reports.sales_by_category_job,
 ], ids=lambda job: job.__name__)
 def test_order_lines_are_spread_by_their_number(spark, monkeypatch, job):
     monkeypatch.setattr(operators, "PART_ROWS", 100)
