@@ -77,6 +77,14 @@ def test_order_lines_are_spread_by_their_number(spark, monkeypatch, job):
     assert re.search(rf"hashpartitioning\(order_id#\d+, {parts}\)", _plan(job(spark, root)))
 
 
+def test_orders_of_best_sellers_are_counted_in_parts_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(operators, "PART_ROWS", 100)
+    root = data_root("sf0.001")
+    parts = -(-read_raw(spark, root, "order_items").count() // 100)
+    plan = _plan(reports.top_products_job(spark, root))
+    assert set(re.findall(r"hashpartitioning\(article#\d+, order_id#\d+, (\d+)\)", plan)) == {str(parts)}
+
+
 def test_repaired_lines_are_spread_by_their_number(spark, monkeypatch):
     monkeypatch.setattr(operators, "PART_ROWS", 100)
     tables = [read_raw(spark, data_root("sf0.001"), name) for name in ("order_items", "shop_orders", "products")]

@@ -9,7 +9,9 @@ report aggregates lines before joining them to anything else:
 
 * per article (best sellers, unsold products, recent units): the grouping
   combines map-side, so a hot article collapses to one row per partition
-  before the shuffle, and the join to products is then one row per article;
+  before the shuffle, and the join to products is then one row per article.
+  Best sellers also count orders, so their lines are first spread by article
+  and order, in as many parts as there are lines for, and summed per order;
 * per order (monthly revenue, clients, statuses): lines are priced by their
   article and summed per order once, in ``order_totals``; orders are unique,
   so order counts become plain row counts instead of distinct counts.  Lines
@@ -80,11 +82,14 @@ def top_products(shop: Shop, n: int = 10) -> DataFrame:
 
     Ties on units are broken by article in byte order.
     """
+    lines = shop.order_items.select("order_id", "article", "quantity")
+    parts = parts_for(lines.sparkSession, lines.count())
     per_article = (
-        shop.order_items.where(F.col("article").isNotNull())
+        lines.where(F.col("article").isNotNull())
+        .repartition(parts, "article", "order_id")
+        .groupBy("article", "order_id").agg(F.sum("quantity").alias("units"))
         .groupBy("article")
-        .agg(F.sum("quantity").alias("units_sold"),
-             F.count_distinct("order_id").alias("order_count"))
+        .agg(F.sum("units").alias("units_sold"), F.count("order_id").alias("order_count"))
     )
     products = shop.products.select("article", "product_name", "category_id", "price")
     joined = (per_article.join(products, "article")
